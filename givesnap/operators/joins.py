@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest derived side broadcast without further thought.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast a derived table only after counting it below max_rows.
+
+    Beyond the limit the plain DataFrame is returned, and the join falls back
+    to a shuffle join that adaptive execution can split when keys are skewed.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
