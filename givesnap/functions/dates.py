@@ -36,7 +36,7 @@ def partial_date(s: str | Column) -> Column:
     y, m, d = F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2)
     ok = s.rlike("^[0-9]{8}$") & (y != F.lit("0000")) & (m >= F.lit("01")) & (m <= F.lit("12"))
     day = F.when(d == F.lit("00"), F.lit("01")).otherwise(d)
-    return F.when(ok, F.try_to_date(F.concat(y, m, day), F.lit("yyyyMMdd")))
+    return F.when(ok, F.try_to_date(F.concat(y, m, day), "yyyyMMdd"))
 
 
 def partial_fy_strict(s: str | Column, fallback: str | Column, start_month: int = 9) -> Column:

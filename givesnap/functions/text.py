@@ -41,7 +41,7 @@ def dollar_lower_bound(rating_code: str | Column, rating_desc: str | Column) ->
     scale = F.lit(1)
     for letter, mult in DOLLAR_UNITS.items():
         scale = F.when(unit == F.lit(letter), F.lit(mult)).otherwise(scale)
-    amount = F.try_cast(number, "decimal(18,2)") * scale.cast("decimal(18,0)")
+    amount = number.try_cast("decimal(18,2)") * scale.cast("decimal(18,0)")
     value = F.when(number != F.lit(""), amount)
     return (
         F.when(code == F.lit("0"), F.lit(0))
