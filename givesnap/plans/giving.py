@@ -25,18 +25,26 @@ from givesnap.operators.aggregates import count_distinct_if, count_if, period_pi
 
 MONEY_SUM = "decimal(28,2)"
 
-kind = F.col("tx_gypm_ind")
-credit = F.col("hh_recognition_credit")
-fy = F.col("fiscal_year")
+
+def kind() -> Column:
+    return F.col("tx_gypm_ind")
+
+
+def credit() -> Column:
+    return F.col("hh_recognition_credit")
+
+
+def fy() -> Column:
+    return F.col("fiscal_year")
 
 
 def measure_conditions() -> dict[str, Column]:
     """Row conditions of the five measures."""
-    cash = kind != F.lit("P")
+    cash = kind() != F.lit("P")
     return {
         "cash": cash,
-        "pledge": kind == F.lit("P"),
-        "ngc": kind != F.lit("Y"),
+        "pledge": kind() == F.lit("P"),
+        "ngc": kind() != F.lit("Y"),
         "af": cash & (F.col("af_flag") == F.lit("Y")),
         "cru": cash & (F.col("cru_flag") == F.lit("Y")),
     }
@@ -57,14 +65,14 @@ def household_giving(ledger: DataFrame, p: RunParams) -> DataFrame:
     row of that year qualifies.
     """
     conds = measure_conditions()
-    through_t = fy <= F.lit(p.training_fy)
+    through_t = fy() <= F.lit(p.training_fy)
     totals = [
-        F.coalesce(F.sum(F.when(through_t & c, credit)), F.lit(0).cast(MONEY_SUM)).alias(f"{m}_total")
+        F.coalesce(F.sum(F.when(through_t & c, credit())), F.lit(0).cast(MONEY_SUM)).alias(f"{m}_total")
         for m, c in conds.items()
     ]
-    measures = {m: (c, credit) for m, c in conds.items()}
-    lags = period_pivot(fy, lag_periods(p), measures)
-    targets = period_pivot(fy, target_periods(p), measures)
+    measures = {m: (c, credit()) for m, c in conds.items()}
+    lags = period_pivot(fy(), lag_periods(p), measures)
+    targets = period_pivot(fy(), target_periods(p), measures)
     return ledger.groupBy("household_id").agg(*totals, *lags, *targets)
 
 
@@ -169,19 +177,19 @@ def daf_tagged_ledger(ledger: DataFrame) -> DataFrame:
 
 
 def daf_giving(ledger: DataFrame, p: RunParams) -> DataFrame:
-    """Row count and credit of DAF-tagged ledger rows through T, per ledger household."""
+    """Row count and credit() of DAF-tagged ledger rows through T, per ledger household."""
     tagged = _daf_rows(ledger)
-    daf = (F.col("daf") == F.lit("Y")) & (fy <= F.lit(p.training_fy))
+    daf = (F.col("daf") == F.lit("Y")) & (fy() <= F.lit(p.training_fy))
     return tagged.groupBy("household_id").agg(
         count_if(daf).alias("daf_gifts"),
-        F.coalesce(F.sum(F.when(daf, credit)), F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("daf_gifts_amt"),
+        F.coalesce(F.sum(F.when(daf, credit())), F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("daf_gifts_amt"),
     )
 
 
 def receipt_totals(ledger: DataFrame) -> DataFrame:
     """Credit per household and receipt, recombining split allocations."""
     return ledger.groupBy("household_id", "tx_number").agg(
-        F.sum(credit).cast(MONEY_SUM).alias("receipt_credit"),
+        F.sum(credit()).cast(MONEY_SUM).alias("receipt_credit"),
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -189,7 +197,7 @@ def receipt_totals(ledger: DataFrame) -> DataFrame:
 def planned_gift_totals(ledger: DataFrame, p: RunParams, types: tuple[str, ...] = CODES.planned_gift_types) -> DataFrame:
     """Legal amounts of bequest and life-income expectancies per receipt through T."""
     return (
-        ledger.filter(F.col("transaction_type").isin(*types) & (fy <= F.lit(p.training_fy)))
+        ledger.filter(F.col("transaction_type").isin(*types) & (fy() <= F.lit(p.training_fy)))
         .groupBy("tx_number")
         .agg(F.sum("legal_amount").cast(MONEY_SUM).alias("planned_amount"))
     )
@@ -199,7 +207,7 @@ def later_pledge_payments(ledger: DataFrame, p: RunParams) -> DataFrame:
     """Pledge payments made after T, per pledge, to roll balances back to the cutoff."""
     return (
         ledger.filter(
-            (kind == F.lit("Y")) & (fy > F.lit(p.training_fy)) & F.col("pledge_number").isNotNull()
+            (kind() == F.lit("Y")) & (fy() > F.lit(p.training_fy)) & F.col("pledge_number").isNotNull()
         )
         .groupBy("pledge_number")
         .agg(F.sum("legal_amount").cast(MONEY_SUM).alias("paid_after"))
@@ -214,7 +222,7 @@ def pledge_balance_at_cutoff(ledger: DataFrame, pledges: DataFrame, p: RunParams
     adds once per row. Planned amounts are summed once per pledge receipt.
     """
     rows = (
-        ledger.filter((kind == F.lit("P")) & (fy <= F.lit(p.training_fy)) & (credit > 0))
+        ledger.filter((kind() == F.lit("P")) & (fy() <= F.lit(p.training_fy)) & (credit() > 0))
         .groupBy("household_id", "tx_number")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
@@ -238,18 +246,18 @@ def pledge_balance_at_cutoff(ledger: DataFrame, pledges: DataFrame, p: RunParams
 
 
 def first_giving_year(ledger: DataFrame, p: RunParams) -> DataFrame:
-    """First fiscal year through T with positive credit, and that year's cash and pledges.
+    """First fiscal year through T with positive credit(), and that year's cash and pledges.
 
     The ledger is first reduced to one row per household and year, so the
     choice of the first year never needs the household's rows together.
     """
     years = (
-        ledger.filter(fy <= F.lit(p.training_fy))
+        ledger.filter(fy() <= F.lit(p.training_fy))
         .groupBy("household_id", "fiscal_year")
         .agg(
-            F.sum(F.when(kind != F.lit("P"), credit)).alias("cash"),
-            F.sum(F.when(kind == F.lit("P"), credit)).alias("pledge"),
-            F.max((credit > 0).cast("int")).alias("positive"),
+            F.sum(F.when(kind() != F.lit("P"), credit())).alias("cash"),
+            F.sum(F.when(kind() == F.lit("P"), credit())).alias("pledge"),
+            F.max((credit() > 0).cast("int")).alias("positive"),
         )
         .filter(F.col("positive") == 1)
     )
@@ -271,9 +279,9 @@ def largest_gift(ledger: DataFrame, p: RunParams) -> DataFrame:
     Ties on the amount go to the latest date_of_record. Pledge fields are
     NULL unless the household has a pledge row with positive credit.
     """
-    rows = ledger.filter(fy <= F.lit(p.training_fy))
+    rows = ledger.filter(fy() <= F.lit(p.training_fy))
     rows = rows.withColumn(
-        "_receipt", F.sum(credit).over(Window.partitionBy("household_id", "tx_number"))
+        "_receipt", F.sum(credit()).over(Window.partitionBy("household_id", "tx_number"))
     )
 
     def best(cond: Column) -> Column:
@@ -283,9 +291,9 @@ def largest_gift(ledger: DataFrame, p: RunParams) -> DataFrame:
         )
 
     agg = rows.groupBy("household_id").agg(
-        best(~kind.isin("P", "M")).alias("_cash"),
-        best(kind == F.lit("P")).alias("_pledge"),
-        F.max(((kind == F.lit("P")) & (credit > 0)).cast("int")).alias("_has_pledge"),
+        best(~kind().isin("P", "M")).alias("_cash"),
+        best(kind() == F.lit("P")).alias("_pledge"),
+        F.max(((kind() == F.lit("P")) & (credit() > 0)).cast("int")).alias("_has_pledge"),
     )
     pledged = F.col("_has_pledge") == 1
     return agg.select(
@@ -300,17 +308,17 @@ def largest_gift(ledger: DataFrame, p: RunParams) -> DataFrame:
 
 
 def giving_breadth(ledger: DataFrame, p: RunParams) -> DataFrame:
-    """Distinct allocations and fiscal years with positive credit through T."""
-    ok = (fy <= F.lit(p.training_fy)) & (credit > 0)
+    """Distinct allocations and fiscal years with positive credit() through T."""
+    ok = (fy() <= F.lit(p.training_fy)) & (credit() > 0)
     return ledger.groupBy("household_id").agg(
         count_distinct_if(ok, F.col("allocation_code")).alias("allocs_supported"),
-        count_distinct_if(ok, fy).alias("fys_supported"),
+        count_distinct_if(ok, fy()).alias("fys_supported"),
     )
 
 
 def payment_mix(ledger: DataFrame, p: RunParams, methods=CODES.payment_methods) -> DataFrame:
     """Distinct credited receipts through T by payment method (matches excluded)."""
-    ok = (kind != F.lit("M")) & (credit > 0) & (fy <= F.lit(p.training_fy))
+    ok = (kind() != F.lit("M")) & (credit() > 0) & (fy() <= F.lit(p.training_fy))
     pay = F.col("payment_type")
     return ledger.groupBy("household_id").agg(
         *[count_distinct_if(ok & (pay == F.lit(m)), F.col("tx_number")).alias(name) for name, m in methods]
@@ -318,14 +326,14 @@ def payment_mix(ledger: DataFrame, p: RunParams, methods=CODES.payment_methods)
 
 
 def kind_counts(ledger: DataFrame, p: RunParams) -> DataFrame:
-    """Ledger row counts through T by kind; NULL credit counts nowhere."""
-    t = fy <= F.lit(p.training_fy)
-    pos = credit > 0
+    """Ledger row counts through T by kind(); NULL credit() counts nowhere."""
+    t = fy() <= F.lit(p.training_fy)
+    pos = credit() > 0
     return ledger.groupBy("household_id").agg(
-        count_if(t & pos & kind.isin("G", "Y")).alias("gifts_outrights_payments"),
-        count_if(t & pos & (kind == F.lit("P"))).alias("gifts_pledges"),
-        count_if(t & pos & (kind == F.lit("M"))).alias("gifts_matches"),
-        count_if(t & (credit <= 0) & (kind == F.lit("P"))).alias("gifts_pledges_never_paid"),
+        count_if(t & pos & kind().isin("G", "Y")).alias("gifts_outrights_payments"),
+        count_if(t & pos & (kind() == F.lit("P"))).alias("gifts_pledges"),
+        count_if(t & pos & (kind() == F.lit("M"))).alias("gifts_matches"),
+        count_if(t & (credit() <= 0) & (kind() == F.lit("P"))).alias("gifts_pledges_never_paid"),
     )
 
 

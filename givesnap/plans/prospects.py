@@ -132,6 +132,64 @@ def outreach_days(constituents: DataFrame, reports: DataFrame, p: RunParams) ->
     )
 
 
+def contact_lag_features(constituents: DataFrame, reports: DataFrame, p: RunParams) -> DataFrame:
+    """Wide per-household contact features for each lag year k = 0..4.
+
+    visits_tfy{k} and visitors_tfy{k}: distinct visit days and distinct
+    visiting officers (NULL when the household had no visit that year);
+    email_days_tfy{k} and phone_days_tfy{k}: distinct email and phone days
+    (0 when none). Reports are first reduced to distinct (household, type,
+    lag, day) and (household, lag, officer) rows, so the final aggregation
+    is a plain conditional count with no per-column distinct expansion.
+    """
+    typ = F.col("contact_type")
+    kept = _reports_in_lag_years(
+        reports.filter(typ.isin(CODES.visit_type, CODES.email_type, CODES.phone_type)), p
+    ).join(household_map(constituents), "id_number")
+    lag = F.col("lag")
+    days = (
+        kept.select("household_id", "contact_type", "lag", "contact_day")
+        .distinct()
+        .groupBy("household_id")
+        .agg(
+            *[
+                F.count(F.when((typ == F.lit(code)) & (lag == F.lit(k)), F.lit(1))).alias(f"{name}_tfy{k}")
+                for name, code in (
+                    ("visits", CODES.visit_type),
+                    ("email_days", CODES.email_type),
+                    ("phone_days", CODES.phone_type),
+                )
+                for k in range(p.lag_years)
+            ]
+        )
+    )
+    visitors = (
+        kept.filter((typ == F.lit(CODES.visit_type)) & F.col("author_id").isNotNull())
+        .select("household_id", "lag", "author_id")
+        .distinct()
+        .groupBy("household_id")
+        .agg(*[F.count(F.when(lag == F.lit(k), F.lit(1))).alias(f"visitors_tfy{k}") for k in range(p.lag_years)])
+    )
+    lags = range(p.lag_years)
+    joined = days.join(visitors, "household_id", "left")
+    # A lag year without a visit day has no visit row at all.
+    return joined.select(
+        "household_id",
+        *[
+            F.when(F.col(f"visits_tfy{k}") > 0, F.col(f"visits_tfy{k}")).cast("long").alias(f"visits_tfy{k}")
+            for k in lags
+        ],
+        *[
+            F.when(F.col(f"visits_tfy{k}") > 0, F.coalesce(F.col(f"visitors_tfy{k}"), F.lit(0)))
+            .cast("long")
+            .alias(f"visitors_tfy{k}")
+            for k in lags
+        ],
+        *[F.col(f"email_days_tfy{k}").cast("long") for k in lags],
+        *[F.col(f"phone_days_tfy{k}").cast("long") for k in lags],
+    )
+
+
 def contact_totals(constituents: DataFrame, reports: DataFrame, p: RunParams) -> DataFrame:
     """The busiest member's number of reports of each type before the cutoff.
 

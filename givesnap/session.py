@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall-clock, adaptive execution with skew
 # splitting for shuffle joins, and Arrow for pandas transfers.
@@ -27,6 +27,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
@@ -127,3 +128,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise df as a reliable checkpoint under the shared folder.
+
+    The result reads back from files every executor can reach, so losing an
+    executor later never recomputes the lineage behind it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
