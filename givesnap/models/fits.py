@@ -8,12 +8,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from givesnap.config import FOLD_SEED
 from givesnap.models.frame import LAG_FEATURES, indicator_columns, segment_levels
@@ -133,18 +136,26 @@ class KernelFeatures:
     offsets: np.ndarray
 
     def features(self) -> Column:
-        zs = [
-            (F.col(c).cast("double") - F.lit(m)) / F.lit(s)
+        """The random features as an ML vector, computed batch by batch.
+
+        The projection is one matrix product per Arrow batch in a pandas UDF;
+        as a column expression it would be hundreds of nested sums that the
+        code generator cannot compile into one method.
+        """
+        zs = F.array(*[
+            ((F.col(c).cast("double") - F.lit(m)) / F.lit(s))
             for c, m, s in zip(self.inputs, self.mean, self.sd)
-        ]
-        scale = float(np.sqrt(2.0 / len(self.offsets)))
-        cols = []
-        for w, b in zip(self.weights, self.offsets):
-            dot = F.lit(float(b))
-            for wi, z in zip(w, zs):
-                dot = dot + F.lit(float(wi)) * z
-            cols.append(F.lit(scale) * F.cos(dot))
-        return array_to_vector(F.array(*cols))
+        ])
+        weights, offsets = self.weights, self.offsets
+        scale = float(np.sqrt(2.0 / len(offsets)))
+
+        @pandas_udf(T.ArrayType(T.DoubleType()))
+        def project(z: pd.Series) -> pd.Series:
+            x = np.stack(z.to_numpy()) if len(z) else np.zeros((0, weights.shape[1]))
+            feats = scale * np.cos(x @ weights.T + offsets)
+            return pd.Series(list(feats))
+
+        return array_to_vector(project(zs))
 
 
 def kernel_features(train: DataFrame, inputs: Sequence[str], n_features: int = KERNEL_FEATURES,

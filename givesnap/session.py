@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "givesnap") -> SparkSession:
     """A local session for development and tests, with the UI off."""
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    worker_path = os.pathsep.join(p for p in (package_root, os.environ.get("PYTHONPATH", "")) if p)
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -30,6 +32,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        # Python workers import the jobs' functions by module name.
+        .config("spark.executorEnv.PYTHONPATH", worker_path)
     )
     for k, v in SESSION_SETTINGS.items():
         builder = builder.config(k, v)
