@@ -74,6 +74,23 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names another store.
+
+    Per-key state (one row per ledger allocation or report id) grows with the
+    data; RocksDB keeps it on local disk with only a cache in memory, where
+    the default store holds every key on the executor heap. The choice is
+    recorded in a query's checkpoint when it first starts.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, STATE_STORE_PROVIDER)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() write under the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

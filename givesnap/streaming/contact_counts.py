@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from givesnap.session import ensure_checkpoint_dir
+from givesnap.session import ensure_checkpoint_dir, use_rocksdb_state
 from givesnap.sources.tables import SCHEMAS
 
 LOG_SCHEMA = T.StructType([
@@ -38,6 +38,7 @@ def new_reports(reports: DataFrame) -> DataFrame:
 def start_contact_counts(spark: SparkSession, landing_dir: str, out_dir: str,
                          files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
     ensure_checkpoint_dir(spark)
+    use_rocksdb_state(spark)
     reports = (
         spark.readStream.schema(SCHEMAS["contact_reports"])
         .option("maxFilesPerTrigger", files_per_batch)

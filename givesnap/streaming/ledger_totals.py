@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from givesnap.session import ensure_checkpoint_dir
+from givesnap.session import ensure_checkpoint_dir, use_rocksdb_state
 from givesnap.sources.ledger import LEDGER_COLUMNS, LEDGER_KEY, valid_rows
 from givesnap.sources.tables import SCHEMAS
 
@@ -144,6 +144,7 @@ def start_ledger_totals(spark: SparkSession, landing_dir: str, out_dir: str,
                         files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
     """Start the stream from landing_dir; state and delta log live under out_dir."""
     ensure_checkpoint_dir(spark)
+    use_rocksdb_state(spark)
     postings = (
         spark.readStream.schema(SCHEMAS["gift_ledger"])
         .option("maxFilesPerTrigger", files_per_batch)
