@@ -68,7 +68,7 @@ def model_inputs(eligible: DataFrame, ledger: DataFrame, p: RunParams) -> DataFr
 
 
 def model_frame(eligible: DataFrame, ledger: DataFrame, p: RunParams) -> DataFrame:
-    """The frame of the contract: persons that gave in the label years, with the label."""
+    """The model frame: persons that gave in the label years, with the log label."""
     rows = positive_cohort(model_inputs(eligible, ledger, p))
     return rows.select(
         "id_number", "household_id", "cash_total", "ngc_total", "cru_total", "cru_giving_segment",
