@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from givesnap.config import RunParams
 from givesnap.plans import giving as G
 from givesnap.session import work_path
 from givesnap.sources.ledger import ingest_ledger, read_ledger
+from givesnap.sources.ledger_merge import merge_ledger_postings
 from givesnap.sources.tables import read_table
 
 
+def _tag(data_dir: str) -> str:
+    return hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:10]
+
+
 def _p(training_fy: int) -> RunParams:
     return RunParams(training_fy=training_fy)
 
@@ -21,6 +28,13 @@ def ingest_gift_ledger(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest_ledger(read_table(spark, data_dir, "gift_ledger"), out)
 
 
+def ledger_incremental_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                             max_days: int | None = None) -> DataFrame:
+    """Upsert the pending posting days into the clean ledger table and return it."""
+    out = table_dir or work_path(spark, "ledger_incremental_merge", _tag(data_dir))
+    return merge_ledger_postings(read_table(spark, data_dir, "gift_ledger"), out, max_days)
+
+
 def daf_tagged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.daf_tagged_ledger(read_ledger(spark, data_dir))
 
