@@ -97,24 +97,34 @@ def _delta(row: dict, sign: int) -> dict:
     }
 
 
+def _frame(out: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
+    frame["fiscal_year"] = frame["fiscal_year"].astype("Int32")
+    return frame
+
+
 def replace_postings(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per allocation: keep the winning posting and emit signed deltas when it changes."""
-    rows: list[dict] = []
+    encoded: list[dict] = []
     for pdf in batches:
         for rec in pdf.to_dict("records"):
-            rows.append({k: _encode(v) for k, v in rec.items()})
-    previous = _decode(json.loads(state.get[0])) if state.exists else None
-    candidates = [_decode(r) for r in rows] + ([previous] if previous else [])
+            encoded.append({c: _encode(rec.get(c)) for c in LEDGER_COLUMNS})
+    if not state.exists and len(encoded) == 1:
+        # First sighting of the allocation: the posting wins as it is.
+        state.update((json.dumps(encoded[0]),))
+        yield _frame([_delta(_decode(encoded[0]), 1)])
+        return
+    stored = json.loads(state.get[0]) if state.exists else None
+    candidates = [_decode(r) for r in encoded] + ([_decode(stored)] if stored else [])
     best = _winner(candidates)
-    if previous is not None and all(_encode(previous.get(c)) == _encode(best.get(c)) for c in LEDGER_COLUMNS):
+    best_encoded = {c: _encode(best.get(c)) for c in LEDGER_COLUMNS}
+    if stored is not None and best_encoded == stored:
         return
     out = [_delta(best, 1)]
-    if previous is not None:
-        out.append(_delta(previous, -1))
-    state.update((json.dumps({c: _encode(best.get(c)) for c in LEDGER_COLUMNS}),))
-    frame = pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
-    frame["fiscal_year"] = frame["fiscal_year"].astype("Int32")
-    yield frame
+    if stored is not None:
+        out.append(_delta(_decode(stored), -1))
+    state.update((json.dumps(best_encoded),))
+    yield _frame(out)
 
 
 def posting_deltas(postings: DataFrame) -> DataFrame:
