@@ -244,7 +244,7 @@ def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
         .groupBy("uid")
         .agg(F.collect_set(F.struct("start", "shape", "anchor", (F.col("count") > crowd).alias("crowd"))).alias("found"))
     )
-    around = keyed.select("uid", "doc_id", "text").join(places, "uid").select(
+    around = keyed.join(places, "uid").select(  # the same shuffle of texts serves the last join
         "uid",
         "doc_id",
         F.col("text").cast("binary").alias("text"),
