@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from givesnap.llm.tables import read
 
 SPACE = "▁"
-#: Characters of text that are split into words and indexed at a time.
-BATCH = 1 << 21
+#: Characters of text that are split into words at a time.
+BATCH = 1 << 20
+#: Characters of different words in one suffix array.
+INDEXED = 1 << 18
 #: Different words that a task remembers before it starts anew.
 REMEMBERED = 500_000
 ID_BITS = 20
@@ -224,7 +226,8 @@ class Encoder:
     def _learn(self, words: list[str]) -> None:
         v = self.vocabulary
         known = [w for w in words if not w.startswith(SPACE * 2) and self.codes[ord(w[0])]]
-        tokens, counts = self.encode_words(known) if known else (np.zeros(0, int), np.zeros(0, int))
+        found = [self.encode_words(known[i:j]) for i, j in _slices(known, INDEXED)]
+        tokens, counts = (np.concatenate([np.zeros(0, int), *(f[i] for f in found)]) for i in (0, 1))
         other = []  # runs of spaces, whose pieces all rank the same, and characters spelled in bytes
         for w in set(words).difference(known):
             if w[0] == SPACE:
@@ -261,11 +264,12 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+def _slices(texts: list[str | None], most: int) -> Iterator[tuple[int, int]]:
+    """Runs of texts of about `most` characters each."""
     start = size = 0
     for i, t in enumerate(texts):
         size += len(t or "")
-        if size >= BATCH:
+        if size >= most:
             yield start, i + 1
             start, size = i + 1, 0
     if start < len(texts):
@@ -286,7 +290,7 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
         for batch in batches:
             encoder = encoder or Encoder(shared.value)
             texts = batch.column(1).to_pylist()
-            for i, j in _slices(texts):
+            for i, j in _slices(texts, BATCH):
                 ids = encoder.encode(texts[i:j])
                 flat, stops = ids.values.to_numpy(), ids.offsets.to_numpy()
                 spelled = encoder.vocabulary.spelled
