@@ -30,7 +30,7 @@ BATCH = 1 << 20
 #: Characters of different words in one suffix array.
 INDEXED = 1 << 18
 #: Different words that a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 ID_BITS = 20
 CACHE_BITS = 20
 

@@ -34,6 +34,8 @@ PIECE = 1 << 18
 PLACE_BITS = np.uint64((1 << 24) - 1)
 #: An anchor that occurs more often has its strings grouped one by one.
 CROWD = 20_000
+#: Different segments that a task gathers before it sends them on.
+GATHERED = 100_000
 _RANDOM = np.random.default_rng(64).integers(1, 2**63, 264, dtype=np.uint64) | np.uint64(1)
 
 
@@ -127,17 +129,22 @@ def _owners(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _distinct_segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each different segment of a batch once, with its count, so that copies don't travel one by one."""
+    """Each different segment among many neighbours once, with its count, so that copies don't travel one by one."""
+    found: dict[tuple[int, int], list] = {}
+
+    def taken() -> pd.DataFrame:
+        keys = {"group": _signed([k[0] for k in found]), "digest": _signed([k[1] for k in found])}
+        columns = list(zip(*found.values())) or [()] * 4
+        found.clear()
+        return pd.DataFrame(keys | dict(zip(["copies", "strings", "place", "part"], columns, strict=True)))
+
     for frame in frames:
-        found: dict[tuple[int, int], list] = {}
         for row in frame.itertuples():
             for group, digest, _, strings, place, part in _segments(row):
                 found.setdefault((group, digest), [0, strings, place, part])[0] += 1
-        columns = list(zip(*found.values())) or [()] * 4
-        yield pd.DataFrame(
-            {"group": _signed([k[0] for k in found]), "digest": _signed([k[1] for k in found])}
-            | dict(zip(["copies", "strings", "place", "part"], columns, strict=True))
-        )
+            if len(found) >= GATHERED:
+                yield taken()
+    yield taken()
 
 
 def repeated_strings(group: np.ndarray, place: np.ndarray, parts: list[bytes]) -> np.ndarray:

@@ -16,11 +16,26 @@ from givesnap.session import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Rows that go to Python at a time; texts are long, and every core holds a batch.
+TEXT_BATCH = 1000
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table `name` under data_dir."""
+    """The Parquet table `name` under data_dir.
+
+    Long texts are the rule here, so rows then go to Python in small batches.
+    """
+    small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send TEXT_BATCH rows at a time to Python where the session has Spark's default of 10,000."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, str(TEXT_BATCH))
+
+
 def hash_key(*columns: Column) -> Column:
     """A 63-bit key, spread evenly, that depends on the given columns alone."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 1)
