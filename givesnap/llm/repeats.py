@@ -32,8 +32,8 @@ LENGTH, GRAM = 200, 64
 PLACES = LENGTH - GRAM + 1
 PIECE = 1 << 18
 PLACE_BITS = np.uint64((1 << 24) - 1)
-#: An anchor that occurs more often has its strings grouped one by one.
-CROWD = 20_000
+#: An anchor that occurs more often has its strings grouped a few at a time, or, beyond 50 times that, one by one.
+CROWD, FEW = 20_000, 8
 #: Different segments that a task gathers before it sends them on.
 GATHERED = 100_000
 _RANDOM = np.random.default_rng(64).integers(1, 2**63, 264, dtype=np.uint64) | np.uint64(1)
@@ -104,12 +104,17 @@ def _anchor_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _segments(row) -> Iterator[tuple[int, int, int, int, int, bytes]]:
     """(group, digest, start, strings, place, bytes) of the row's segments around repeated anchors."""
     text = row.text
-    for start, shape, anchor, crowded in zip(*(x.tolist() for x in (row.starts, row.shapes, row.anchors, row.crowds))):
+    for start, shape, anchor, step in zip(*(x.tolist() for x in (row.starts, row.shapes, row.anchors, row.steps))):
         strings, place = divmod(shape, 256)
-        if crowded:
-            for i in range(start, start + strings):
-                part = text[i : i + LENGTH]
-                yield xxhash.xxh3_64_intdigest(part, 1), xxhash.xxh3_64_intdigest(part), i, 1, 0, part
+        at, stop = start + place, start + strings
+        if step:  # up to `step` strings at a time, grouped by all the bytes that such neighbours share
+            while start < stop:
+                place = at - start
+                n = min(place % step + 1, stop - start)
+                shared, part = at - place // step * step, text[start : start + n + LENGTH - 1]
+                group = xxhash.xxh3_64_intdigest(text[shared : shared + LENGTH - step + 1], place // step)
+                yield group, xxhash.xxh3_64_intdigest(part), start, n, place, part
+                start += n
         else:
             part = text[start : start + strings + LENGTH - 1]
             yield anchor % 2**64, xxhash.xxh3_64_intdigest(part), start, strings, place, part
@@ -239,23 +244,25 @@ def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     id and text are occurrences of their own and all come back. A column of docs
     named kept is replaced.
 
-    crowd: an anchor that occurs more often than this is split up into single
-    strings, so that no task gets an unbounded number of different segments.
+    crowd: strings of an anchor that occurs more often than this are grouped by
+    more of their bytes than the anchor, and by all of them beyond 50 times
+    that, so that no task gets an unbounded number of different segments.
     """
     keyed = docs.withColumn("uid", F.xxhash64("doc_id", "text"))
     texts = keyed.select("uid", F.col("text").cast("binary").alias("text"))
     anchors = texts.mapInPandas(_anchor_rows, "anchor long, uid long, start int, shape int")
     again = checkpointed(anchors.groupBy("anchor").count().filter("count > 1"))
+    step = F.when(F.col("count") > 50 * crowd, 1).when(F.col("count") > crowd, FEW).otherwise(0)
     places = (
         anchors.join(again, "anchor")
         .groupBy("uid")
-        .agg(F.collect_set(F.struct("start", "shape", "anchor", (F.col("count") > crowd).alias("crowd"))).alias("found"))
+        .agg(F.collect_set(F.struct("start", "shape", "anchor", step.alias("step"))).alias("found"))
     )
     around = keyed.join(places, "uid").select(  # the same shuffle of texts serves the last join
         "uid",
         "doc_id",
         F.col("text").cast("binary").alias("text"),
-        *(F.col(f"found.{c}").alias(f"{c}s") for c in ("start", "shape", "anchor", "crowd")),
+        *(F.col(f"found.{c}").alias(f"{c}s") for c in ("start", "shape", "anchor", "step")),
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
     owners = around.mapInPandas(_owners, f"group long, digest long, uid long, doc_id {kind}, start int")

@@ -34,7 +34,7 @@ def made_up(seed):
     return rows + rows[-5:] + [rows[-1]] * 3 + [text(700_000) + shared[4]]
 
 
-@pytest.mark.parametrize("crowd", [20_000, 5])
+@pytest.mark.parametrize("crowd", [20_000, 5, 0])
 def test_equals_brute_force(spark, crowd):
     texts = made_up(crowd)
     docs = spark.createDataFrame([(i if i != 8 else None, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, kept string")
