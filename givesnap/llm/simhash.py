@@ -16,7 +16,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givesnap.llm.components import connected_components
@@ -53,16 +53,16 @@ def majority_bits(hashes: np.ndarray) -> int:
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, fp) of every document; fp is the fingerprint's 64 bits as a long."""
+def fingerprints(docs: DataFrame, width: int, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The keys and fp of every document; fp is the fingerprint's 64 bits as a long."""
 
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             bits = [majority_bits(shingle_hashes(t or b"", width)) for t in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "fp": np.array(bits, np.uint64).view(np.int64)})
+            yield frame[list(keys)].assign(fp=np.array(bits, np.uint64).view(np.int64))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(of, f"doc_id {kind}, fp long")
+    kinds = "".join(f"{k} {docs.schema[k].dataType.simpleString()}, " for k in keys)
+    return docs.select(*keys, F.col("text").cast("binary").alias("text")).mapInPandas(of, f"{kinds}fp long")
 
 
 def near_pairs(fps: np.ndarray, ends: np.ndarray, radius: int, words: int = 1 << 15) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -154,6 +154,16 @@ def fingerprint_links(fps: DataFrame, radius: int = RADIUS, tile: int = TILE) ->
     )
 
 
+def _least_of_components(found: DataFrame, value: Column, radius: int) -> tuple[DataFrame, DataFrame]:
+    """(fp, component) of every fingerprint in found, and (component, least) with each component's smallest value."""
+    distinct = checkpointed(found.groupBy("fp").agg(F.min(value).alias("least")))
+    component = connected_components(fingerprint_links(distinct.select("fp"), radius))
+    of_fp = distinct.join(component.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "component", F.coalesce("component", "fp")
+    )
+    return of_fp.select("fp", "component"), of_fp.groupBy("component").agg(F.min("least").alias("least"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, radius: int = RADIUS) -> DataFrame:
     """(doc_id, fp, component_id) of every document.
 
@@ -164,22 +174,24 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = RADIUS) -> Da
     ids are null. Repeated rows come back as often as they occur.
     """
     found = checkpointed(fingerprints(docs, width))
-    distinct = checkpointed(found.groupBy("fp").agg(F.min("doc_id").alias("least")))
-    component = connected_components(fingerprint_links(distinct.select("fp"), radius))
-    of_fp = distinct.join(component.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp")
-    )
-    names = of_fp.groupBy("component").agg(F.min("least").alias("component_id"))
-    return found.join(of_fp.join(names, "component").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    of_fp, names = _least_of_components(found, F.col("doc_id"), radius)
+    named = of_fp.join(names, "component").select("fp", F.col("least").alias("component_id"))
+    return found.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """docs with one document of each group of near-duplicates, that of the smallest doc_id.
+def without_near_duplicates(docs: DataFrame, width: int = 3, radius: int = RADIUS) -> DataFrame:
+    """docs with exactly one row of each group of near-duplicates, that of the smallest doc_id.
 
-    Documents without an id stay, since nothing tells them apart.
+    Rows without an id come after all others, and a hash of the whole row
+    decides between rows that share an id. Of identical rows one stays: they
+    are reduced where they are read, before any are brought together.
     """
-    others = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    values = [c for name in docs.columns for c in (F.isnull(name), F.col(name))]
+    row_key = F.concat_ws(" ", F.xxhash64(*values), F.xxhash64(F.lit(1), *values))  # 128 bits tell all rows apart
+    keyed = docs.withColumn("row_key", row_key)
+    found = checkpointed(fingerprints(keyed, width, ("doc_id", "row_key")))
+    _, least = _least_of_components(found, F.struct(F.isnull("doc_id").alias("absent"), "doc_id", "row_key"), radius)
+    return keyed.dropDuplicates(["row_key"]).join(least.select("least.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import xxhash
 
-from givesnap.llm import simhash
+from givesnap.llm import repeats, simhash
 from givesnap.llm.components import connected_components
 
 
@@ -73,5 +73,17 @@ def test_components_of_a_chain_and_of_nothing(spark):
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "same text here now"), (1, "same text here now"), (2, "other words altogether there"), (None, "same text here now")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert sorted(str(r["doc_id"]) for r in simhash.without_near_duplicates(docs).collect()) == ["1", "2", "None"]
+    assert sorted(str(r["doc_id"]) for r in simhash.without_near_duplicates(docs).collect()) == ["1", "2"]
     assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_and_missing_ids_leave_one_whole_text(spark):
+    # Made-up texts, each long enough for its copies to count as repeated passages.
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(80)) for name in ("ash", "birch", "cedar", "doum"))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (5, c), (4, c), (5, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = simhash.without_near_duplicates(docs)
+    want = {(1, a), (None, b), (4, c), (5, d)}
+    assert kept.count() == 4 and {tuple(r) for r in kept.collect()} == want
+    left = repeats.deduplicated_texts(kept)
+    assert left.count() == 4 and {tuple(r) for r in left.collect()} == want
