@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from givesnap.session import table_path
+from givesnap.session import files_tag, table_path
 
 S, L, I, TS, D = T.StringType(), T.LongType(), T.IntegerType(), T.TimestampNTZType(), T.DateType()
 MONEY = T.DecimalType(18, 2)
@@ -86,6 +86,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def extracts_tag(spark: SparkSession, data_dir: str) -> str:
+    """Names the present state of a data folder's extracts, for tables saved from them."""
+    return files_tag(spark, [table_path(data_dir, name) for name in SCHEMAS])
+
+
 class Tables:
     """Lazy access to the extracts of one data folder, read once per name."""
 
