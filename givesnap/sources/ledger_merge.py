@@ -10,9 +10,13 @@ and a larger credit, which is the ingestion rule, so exact repeats change
 nothing and the table equals the batch ingestion whatever the batch sizes.
 
 The table is versioned: each run writes version n + 1 from version n and the
-new days, then points the _current file at it, then records the last
-committed day. A run stopped at any step leaves the previous version in
-place; the next run redoes the days after the recorded one.
+pending days, with a record of every day merged so far, then points the
+_current file at it. A run stopped at any step leaves the previous version and
+its record in place, and the next run redoes what they lack.
+
+A day is pending if its rows differ in number or digest from those recorded for
+it, so postings that arrive late for an earlier or a partly delivered day are
+merged like those of a new day.
 
 A daily run merges one day. A backfill of many days merges them in one job
 instead of one job per day, since the upsert result is the same whatever the
@@ -21,21 +25,22 @@ grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from givesnap.session import read_text, write_text
+from givesnap.session import path_exists, read_text, write_text
 from givesnap.sources.ledger import LEDGER_COLUMNS, latest_postings, valid_rows
 from givesnap.sources.tables import SCHEMAS
 
 # The ledger's columns plus the posting day that partitions the batch area.
 BATCH_SCHEMA = T.StructType([*SCHEMAS["gift_ledger"].fields, T.StructField("posting_day", T.DateType())])
-
-
-def last_committed_day(spark, table_dir: str) -> str | None:
-    text = read_text(spark, f"{table_dir}/_last_committed_day")
-    return text.strip() if text else None
+# The batch of postings without a posted_at, before any real one.
+UNTIMED = date(1600, 1, 1)
+# One row per merged posting day.
+DAYS_SCHEMA = "posting_day date, n_rows bigint, digest decimal(38,0)"
 
 
 def current_version(spark, table_dir: str) -> int:
@@ -51,42 +56,56 @@ def read_merged_ledger(spark, table_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["gift_ledger"]).parquet(f"{table_dir}/v={v}").select(*LEDGER_COLUMNS)
 
 
-def pending_days(raw: DataFrame, after: str | None) -> list:
-    """Posting days after the last committed one, oldest first (one per calendar day)."""
-    days = valid_rows(raw).select(F.to_date("posted_at").alias("d")).distinct()
-    if after:
-        days = days.filter(F.col("d") > F.lit(after).cast("date"))
-    return sorted(r[0] for r in days.collect())
+def merged_days(spark, table_dir: str) -> dict[date, tuple]:
+    """What the current version has merged: per posting day the number of rows and their digest."""
+    path = f"{table_dir}/merged_days/v={current_version(spark, table_dir)}"
+    if not path_exists(spark, path):
+        return {}
+    return {day: tuple(rest) for day, *rest in spark.read.schema(DAYS_SCHEMA).parquet(path).collect()}
+
+
+def last_committed_day(spark, table_dir: str) -> str | None:
+    days = merged_days(spark, table_dir)
+    return max(days).isoformat() if days else None
+
+
+def posting_day() -> Column:
+    """The calendar day of posted_at; postings without one form the earliest batch."""
+    return F.coalesce(F.to_date("posted_at"), F.lit(UNTIMED))
+
+
+def posting_days(raw: DataFrame) -> dict[date, tuple]:
+    """Per posting day, the number of valid rows and a digest that changes with any value in them."""
+    values = [c for name in LEDGER_COLUMNS for c in (F.isnull(name), F.col(name))]
+    days = valid_rows(raw).groupBy(posting_day().alias("posting_day")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.xxhash64(*values).cast("decimal(20,0)")).cast("decimal(38,0)").alias("digest")
+    )
+    return {day: tuple(rest) for day, *rest in days.collect()}
 
 
 def merge_ledger_postings(raw: DataFrame, table_dir: str, max_days: int | None = None) -> DataFrame:
-    """Commit and upsert the pending posting days of raw (at most max_days of them)."""
+    """Commit and upsert the posting days of raw that are new or changed, oldest first (at most max_days of them)."""
     spark = raw.sparkSession
-    last = last_committed_day(spark, table_dir)
-    days = pending_days(raw, last)
-    if max_days is not None:
-        days = days[:max_days]
+    merged, found = merged_days(spark, table_dir), posting_days(raw)
+    days = sorted(day for day in found if merged.get(day) != found[day])[:max_days]
     if days:
-        day = F.to_date("posted_at")
-        batch = valid_rows(raw).filter(day <= F.lit(days[-1]))
-        if last:
-            batch = batch.filter(day > F.lit(last).cast("date"))
+        pending = F.col("posting_day").isin(days)
         (
-            batch.withColumn("posting_day", day)
+            valid_rows(raw)
+            .withColumn("posting_day", posting_day())
+            .filter(pending)
+            .hint("rebalance", "posting_day")  # one file per day, not one per day and task
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("posting_day")
             .parquet(f"{table_dir}/batches")
         )
-        committed = (
-            spark.read.schema(BATCH_SCHEMA)
-            .parquet(f"{table_dir}/batches")
-            .filter(F.col("posting_day").between(F.lit(days[0]), F.lit(days[-1])))
-            .select(*LEDGER_COLUMNS)
-        )
+        committed = spark.read.schema(BATCH_SCHEMA).parquet(f"{table_dir}/batches").filter(pending).select(*LEDGER_COLUMNS)
         v = current_version(spark, table_dir)
-        merged = latest_postings(read_merged_ledger(spark, table_dir).unionByName(committed))
-        merged.write.mode("overwrite").parquet(f"{table_dir}/v={v + 1}")
+        ledger = latest_postings(read_merged_ledger(spark, table_dir).unionByName(committed))
+        ledger.write.mode("overwrite").parquet(f"{table_dir}/v={v + 1}")
+        merged |= {day: found[day] for day in days}
+        record = spark.createDataFrame([(day, *rest) for day, rest in merged.items()], DAYS_SCHEMA)
+        record.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/merged_days/v={v + 1}")
         write_text(spark, f"{table_dir}/_current", f"{v + 1}\n")
-        write_text(spark, f"{table_dir}/_last_committed_day", f"{days[-1].isoformat()}\n")
     return read_merged_ledger(spark, table_dir)
