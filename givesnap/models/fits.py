@@ -27,6 +27,7 @@ from givesnap.models.least_squares import INTERCEPT, LinearFit, fit_least_square
 FOREST_TREES = 500
 FOREST_MIN_NODE = 5
 FOREST_MAX_DEPTH = 30
+FOREST_BINS = 64
 # Node statistics gathered per pass; larger values grow more nodes per pass.
 FOREST_NODE_MEMORY_MB = 1024
 FOREST_NUMERIC = ("cash_total", "ngc_total", "cru_total", *LAG_FEATURES)
@@ -60,7 +61,7 @@ def forest_pipeline(numeric: Sequence[str], categorical: Sequence[str], trees: i
             featureSubsetStrategy="sqrt",
             minInstancesPerNode=FOREST_MIN_NODE,
             maxDepth=FOREST_MAX_DEPTH,
-            maxBins=64,
+            maxBins=FOREST_BINS,
             maxMemoryInMB=FOREST_NODE_MEMORY_MB,
             cacheNodeIds=True,
             seed=seed,
