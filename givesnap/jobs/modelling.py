@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givesnap.config import FOLD_SEED, RunParams
 from givesnap.models import diagnostics as D
 from givesnap.models import fits as M
 from givesnap.models import frame as MF
-from givesnap.models.least_squares import fit_least_squares, natural_spline_basis
+from givesnap.models.least_squares import LinearFit, fit_least_squares, natural_spline_basis
 from givesnap.plans import giving as G
 from givesnap.plans import prospects as P
 from givesnap.plans.snapshot import eligible_population
@@ -166,6 +166,14 @@ def _with_first_year(spark: SparkSession, data_dir: str, frame: DataFrame, p: Ru
     return MF.impute_by_type(frame.join(first, "household_id", "left"))
 
 
+def _fit_spline(train: DataFrame, design: M.LinearDesign) -> tuple[dict[str, Column], LinearFit]:
+    smooth = {}
+    for c in ("first_year", "first_year_cash_amt"):
+        smooth.update(natural_spline_basis(F.col(c), M.spline_knots(train, c), c))
+    cols = {**design.columns(), **smooth}
+    return cols, fit_least_squares(train.withColumns(cols), list(cols))
+
+
 def spline_additive_fit(spark: SparkSession, data_dir: str, training_fy: int = 2019) -> DataFrame:
     """Linear terms plus natural-spline curves in first_year and first-year cash."""
     p = _p(training_fy)
@@ -173,11 +181,7 @@ def spline_additive_fit(spark: SparkSession, data_dir: str, training_fy: int = 2
     train, test = MF.split(frame)
     design = M.linear_design(train)
     linear = M.fit_linear(train, design)
-    smooth = {}
-    for c in ("first_year", "first_year_cash_amt"):
-        smooth.update(natural_spline_basis(F.col(c), M.spline_knots(train, c), c))
-    cols = {**design.columns(), **smooth}
-    spline = fit_least_squares(train.withColumns(cols), list(cols))
+    cols, spline = _fit_spline(train, design)
     scored = test.withColumns(cols).select(
         "label",
         spline.prediction().alias("spline"),
@@ -202,12 +206,16 @@ def _with_outreach_sums(spark: SparkSession, data_dir: str, frame: DataFrame, p:
     return MF.impute_by_type(frame.join(sums, "household_id", "left"))
 
 
+def _fit_summed_lags(train: DataFrame) -> tuple[M.LinearDesign, LinearFit]:
+    design = M.linear_design(train, (*M.LINEAR_NUMERIC, "email_sum", "phone_sum"))
+    return design, M.fit_linear(train, design)
+
+
 def _summed_lags(spark: SparkSession, data_dir: str, training_fy: int):
     p = _p(training_fy)
     frame = checkpointed(_with_outreach_sums(spark, data_dir, _labelled(spark, data_dir, p), p))
     train, test = MF.split(frame)
-    design = M.linear_design(train, (*M.LINEAR_NUMERIC, "email_sum", "phone_sum"))
-    return train, test, design, M.fit_linear(train, design)
+    return train, test, *_fit_summed_lags(train)
 
 
 def summed_lags_fit(spark: SparkSession, data_dir: str, training_fy: int = 2019) -> DataFrame:
@@ -235,11 +243,18 @@ def holdout_errors(spark: SparkSession, data_dir: str, training_fy: int = 2019)
     framed = design.apply(frame)
     kf = M.kernel_features(design.apply(train), design.terms())
     kmodel, m, s = M.fit_kernel_regression(design.apply(train), kf)
+    p = _p(training_fy)
+    curved = checkpointed(_with_first_year(spark, data_dir, frame, p))
+    curves, spline = _fit_spline(MF.split(curved)[0], design)
+    summed = checkpointed(_with_outreach_sums(spark, data_dir, frame, p))
+    sums_design, sums = _fit_summed_lags(MF.split(summed)[0])
     scored = [
         forest.transform(frame).select(F.lit("forest").alias("model"), *base, "prediction"),
         framed.select(F.lit("linear").alias("model"), *base, linear.prediction().alias("prediction")),
         framed.select(F.lit("additive").alias("model"), *base, glm_pred.alias("prediction")),
         M.kernel_predict(kmodel, kf, m, s, framed).select(F.lit("kernel").alias("model"), *base, "prediction"),
+        curved.withColumns(curves).select(F.lit("spline").alias("model"), *base, spline.prediction().alias("prediction")),
+        sums_design.apply(summed).select(F.lit("summed_lags").alias("model"), *base, sums.prediction().alias("prediction")),
     ]
     out = scored[0]
     for part in scored[1:]:
