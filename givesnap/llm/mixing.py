@@ -44,7 +44,12 @@ def share_budget(sizes: list[int], weights: list[float], total: float, most: flo
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_epochs: int = 3, seed: int = 17, range_rows: int = 500_000
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    most_epochs: int = 3,
+    seed: int = 17,
+    range_rows: int = 500_000,
+    range_mb: int = 16,
 ) -> DataFrame:
     """Every document with how much of it a weighted mix of the sources takes.
 
@@ -56,7 +61,9 @@ def mix_sources(
     taken 0 times. Equal rows count as often as they occur. Columns of docs with
     the added names are replaced. The same rows always give the same mix.
 
-    The driver holds one total per source.
+    Each source is cut into key ranges so that all documents together would
+    have at most about range_rows rows and range_mb of text in each, and every
+    range can go to a task of its own. The driver holds one total per source.
     """
     own = ["size", "source_size", "target", "taken", "epochs", "part"]
     kept = [c for c in docs.columns if c.lower() not in own]
@@ -66,26 +73,28 @@ def mix_sources(
         hash_key(F.lit(seed), F.col("doc_id"), F.col("text")).alias("key"),
         word_count(F.col("text")).alias("size"),
     )
-    sizes = checkpointed(rows.select("of", "key", "size"))
+    n_bytes = F.coalesce(F.octet_length(F.col("row.text")), F.lit(0)).cast("long")
+    sizes = checkpointed(rows.select("of", "key", "size", n_bytes.alias("bytes")))
     totals = sorted(
-        (tuple(r) for r in sizes.groupBy("of").agg(F.sum("size"), F.count("*")).collect()), key=lambda r: (r[0] == "", r[0])
+        (tuple(r) for r in sizes.groupBy("of").agg(F.sum("size"), F.count("*"), F.sum("bytes")).collect()), key=lambda r: (r[0] == "", r[0])
     )
     words = [r[1] for r in totals]
     targets = share_budget(words, [weights[i % len(weights)] for i in range(len(words))], sum(words), most_epochs)
     budgets = docs.sparkSession.createDataFrame(
         [
             (of, size, t, *(divmod(round(t), size) if size else (0, 0)))
-            for (of, size, _), t in zip(totals, targets, strict=True)
+            for (of, size, *_), t in zip(totals, targets, strict=True)
         ],
         "of string, source_size long, target double, full long, rest long",
     )
-    bits = range_bits(sum(r[2] for r in totals), range_rows)
+    bits = max(range_bits(sum(r[2] for r in totals), range_rows), range_bits(sum(r[3] for r in totals), range_mb * 2**20))
     earlier = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (
         sizes.groupBy("of", key_range(F.col("key"), bits).alias("range"))
         .agg(F.sum("size").alias("words"))
         .select("of", "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
         .join(budgets, "of")
+        .repartition("of", "range")  # else the documents would be dealt by source alone, as these few rows are
     )
     in_range = Window.partitionBy("of", "range").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("before") + F.coalesce(F.sum("size").over(in_range), F.lit(0))

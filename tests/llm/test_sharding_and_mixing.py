@@ -81,3 +81,13 @@ def test_mixed_documents_hold_the_words_taken(docs):
     assert mixed.columns == docs.columns
     assert sum(len((r["text"] or "").split()) for r in mixed.collect()) == want
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_a_large_source_is_spread_over_tasks(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', 5000) AS text", "'a' AS source")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        assert mixing.mix_sources(docs).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set(key, "true")
