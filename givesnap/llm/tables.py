@@ -7,6 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,3 +78,14 @@ def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str], rows: int) ->
         held, n = [frame.iloc[cut:]], len(frame) - cut
     if n:
         yield pd.concat(held, ignore_index=True)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, about `size` bytes of text at a time, or one text where that is longer."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = done = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
+            yield batch.slice(start, stop - start)
+            start, done = stop, int(ends[stop - 1])
