@@ -30,6 +30,8 @@ from givesnap.session import checkpointed
 
 #: Words in the longest phrase, occurrences that make a phrase frequent, phrases reported per language.
 LONGEST, LEAST, BEST = 5, 100, 2000
+#: Word totals of up to so many languages are sent to every task.
+FEW_LANGUAGES = 10_000
 #: What a byte does: 0 belongs to a word, 1 parts words, 2 ends a piece of text.
 KIND = np.zeros(256, np.uint8)
 KIND[list(b" \t")] = 1
@@ -138,6 +140,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, range_bytes: int = RANGE_
             phrase, text = word_windows(batch["text"])
             table = pa.table({"lang": batch["lang"].take(pa.array(text)), "phrase": phrase})
             table = table.group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")])
+            table = table.sort_by("phrase")  # neighbours then share their first words, and the shuffle compresses well
             for part in table.combine_chunks().to_batches():
                 piece = np.searchsorted(bounds, leads(part["phrase"]), "right").astype(np.int32)
                 yield pa.record_batch([part["lang"], part["phrase"], part["count_all"], pa.array(piece)], ["lang", "phrase", "n", "piece"])
@@ -212,6 +215,8 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST, **sizes:
     firsts = counts.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l"))
     lasts = counts.select("lang", F.col("phrase").alias("last"), F.col("n").alias("r"))
     totals = counts.filter(F.col("phrase") == "").select("lang", "n")
+    if totals.count() <= FEW_LANGUAGES:  # else most phrases of a common language would meet in one task
+        totals = F.broadcast(totals)
     scored = (
         cuts.join(firsts.hint("merge"), ["lang", "first"])
         .join(lasts.hint("merge"), ["lang", "last"])
