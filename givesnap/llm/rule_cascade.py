@@ -84,9 +84,13 @@ def _share(found: int, of: int) -> float:
     return found / of if of else 0.0
 
 
-#: Words that only serve to insult.
-INSULTS = ("asshole", "bastard", "bitch", "cretin", "dumbass", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "worthless")
-_INSULT = re.compile(rb"(?<![a-z])(?:" + "|".join(INSULTS).encode() + rb")s?(?![a-z])")
+#: Words that only serve to insult, in English, German, French and Spanish.
+INSULTS = (
+    "asshole", "bastard", "bitch", "cretin", "dumbass", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "worthless",
+    "arschloch", "dummkopf", "schwachkopf", "trottel", "connard", "crétin", "débile", "imbécile", "salaud", "stupide",
+    "cabrón", "estúpido", "gilipollas", "idiota", "imbécil", "pendejo",
+)
+_INSULT = re.compile(rb"(?<![a-z\x80-\xff])(?:" + "|".join(INSULTS).encode() + rb")s?(?![a-z\x80-\xff])")
 _LOUD = re.compile(rb"(?<![^\s])[^\sa-z]*[A-Z]{2}[^\sa-z]*(?![^\s])")
 _LETTERLESS = re.compile(rb"(?<![^\s])[^\sA-Za-z\x80-\xff]+(?![^\s])")
 
