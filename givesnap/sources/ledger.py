@@ -43,7 +43,7 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", invalid_reason()).filter(F.col("reason").isNotNull())
 
 
-def _posting_order() -> list[Column]:
+def posting_order() -> list[Column]:
     # Latest posting first; ties on posted_at go to the larger credit. The
     # remaining columns only make the choice among other tied rows repeatable.
     rest = [c for c in LEDGER_COLUMNS if c not in (*LEDGER_KEY, "posted_at", "hh_recognition_credit")]
@@ -58,7 +58,7 @@ def latest_postings(valid: DataFrame) -> DataFrame:
     A row_number top-1 lets Spark cut each key to one row inside every map
     task before the shuffle, so repeats cost nothing downstream.
     """
-    w = Window.partitionBy(*LEDGER_KEY).orderBy(*_posting_order())
+    w = Window.partitionBy(*LEDGER_KEY).orderBy(*posting_order())
     return (
         valid.withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
