@@ -4,6 +4,7 @@ computations: folds, least squares, error measures, QQ pairs, collinearity."""
 from __future__ import annotations
 
 import math
+import time
 from statistics import NormalDist
 
 import numpy as np
@@ -42,6 +43,20 @@ def test_least_squares_matches_numpy_and_drops_collinear(spark):
     assert fit.coef["x2"] == pytest.approx(want[2], abs=1e-8)
 
 
+def test_least_squares_of_many_terms_in_one_pass(spark):
+    # Made-up rows for the test: 110 terms, of which one sum of each term pair would be over 6,000 sums.
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(1000, 110)) * np.logspace(0, 6, 110)
+    y = x @ (rng.normal(size=110) / np.logspace(0, 6, 110)) + 1e3 + rng.normal(size=1000)
+    terms = [f"t.{i}" for i in range(110)]
+    df = spark.createDataFrame(np.column_stack([x, y]).tolist(), [*terms, "label"])
+    start = time.perf_counter()
+    fit = fit_least_squares(df, terms)
+    assert time.perf_counter() - start < 30
+    want, *_ = np.linalg.lstsq(np.column_stack([np.ones(1000), x]), y, rcond=None)
+    assert [fit.intercept, *(fit.coef[t] for t in terms)] == pytest.approx(list(want), rel=1e-6)
+
+
 def test_holdout_errors_skip_nulls(spark):
     # Test-fold errors 3, -4 and NULL; training errors the same.
     rows = [("m", "a", 1, 5.0, 2.0), ("m", "b", 1, 0.0, 4.0), ("m", "c", 1, 1.0, None),
