@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from givesnap.config import RunParams
 from givesnap.plans import channels as C
-from givesnap.session import work_path
+from givesnap.session import run_path
 from givesnap.sources.tables import read_table
 
 
@@ -24,7 +24,7 @@ def children_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_constituents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the report of failing constituent rows and return it."""
-    out = out_dir or work_path(spark, "validate_constituents")
+    out = out_dir or run_path(spark, "validate_constituents")
     report = C.validate_constituents(read_table(spark, data_dir, "constituents"))
     report.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from givesnap.config import RunParams
 from givesnap.plans import giving as G
-from givesnap.session import work_path
+from givesnap.session import run_path, work_path
 from givesnap.sources.ledger import ingest_ledger, read_ledger
 from givesnap.sources.ledger_merge import merge_ledger_postings
 from givesnap.sources.tables import read_table
@@ -24,7 +24,7 @@ def _p(training_fy: int) -> RunParams:
 
 def ingest_gift_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate, collapse re-postings and write the clean ledger by fiscal year."""
-    out = out_dir or work_path(spark, "ingest_gift_ledger")
+    out = out_dir or run_path(spark, "ingest_gift_ledger")
     return ingest_ledger(read_table(spark, data_dir, "gift_ledger"), out)
 
 

@@ -28,8 +28,8 @@ FOREST_TREES = 500
 FOREST_MIN_NODE = 5
 FOREST_MAX_DEPTH = 30
 FOREST_BINS = 64
-# Node statistics gathered per pass; larger values grow more nodes per pass.
-FOREST_NODE_MEMORY_MB = 1024
+# Node statistics that each running task gathers per pass; larger values grow more nodes per pass.
+FOREST_NODE_MEMORY_MB = 512
 FOREST_NUMERIC = ("cash_total", "ngc_total", "cru_total", *LAG_FEATURES)
 FOREST_CATEGORICAL = ("cru_giving_segment",)
 # Linear design: totals, then the yearly cash and cru lags 0..4.

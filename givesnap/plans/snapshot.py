@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from givesnap.config import CODES, RunParams
+from givesnap.operators.ranking import global_row_number
 from givesnap.plans import channels as C
 from givesnap.plans import engagement as E
 from givesnap.plans import giving as G
 from givesnap.plans import prospects as P
+from givesnap.plans.biography import biography
 
 
 @dataclass(frozen=True)
@@ -161,7 +163,7 @@ def _household_group(households: DataFrame, blocks: list[DataFrame], seen: set[s
 
 
 def donor_snapshot(x: Extracts, p: RunParams, materialize=None) -> DataFrame:
-    """One row per eligible person: parameters, spine, then every feature block.
+    """One row per eligible person: a row number, parameters, spine, biography, then every feature block.
 
     Blocks are joined in four groups (giving, channels, prospects,
     engagement) onto the distinct households, and each group is passed
@@ -171,7 +173,11 @@ def donor_snapshot(x: Extracts, p: RunParams, materialize=None) -> DataFrame:
     final plan starts from four written tables instead of the whole lineage.
     """
     done = materialize or (lambda df: df)
-    spine = C.household_spine(x.constituents).join(C.children_counts(x.constituents), "id_number", "left")
+    spine = (
+        C.household_spine(x.constituents)
+        .join(C.children_counts(x.constituents), "id_number", "left")
+        .join(done(biography(x.constituents)), "id_number", "left")
+    )
     households = x.constituents.select("household_id").distinct()
     seen = set(spine.columns)
     groups = [
@@ -203,4 +209,5 @@ def donor_snapshot(x: Extracts, p: RunParams, materialize=None) -> DataFrame:
         F.lit(p.cutoff).alias("cutoff_date"),
     ]
     out = rows.filter(keep).withColumns(fills)
-    return out.select(*params, *out.columns)
+    numbered = global_row_number(out, [F.col("id_number")], "rn")
+    return numbered.select("rn", *params, *out.columns)

@@ -163,6 +163,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def is_committed(spark: SparkSession, marker: str) -> bool:
+    """Whether the marker file says that the tables beside it are whole."""
+    return bool((read_text(spark, marker) or "").strip())
+
+
+def withdraw(spark: SparkSession, marker: str) -> None:
+    """Blank a marker before its tables are written anew, so that a stop in between cannot pass for whole tables."""
+    if path_exists(spark, marker):
+        write_text(spark, marker, "")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from givesnap.config import CODES
 from givesnap.sources.tables import SCHEMAS, read_table
-from givesnap.session import path_exists, write_text
+from givesnap.session import path_exists, withdraw, write_text
 
 LEDGER_KEY = ("tx_number", "tx_sequence")
 LEDGER_COLUMNS = tuple(f.name for f in SCHEMAS["gift_ledger"].fields)
@@ -85,6 +85,7 @@ def ingest_ledger(raw: DataFrame, out_dir: str) -> DataFrame:
     is written last; readers can check it before trusting the folder.
     """
     spark = raw.sparkSession
+    withdraw(spark, f"{out_dir}/_COMMITTED")
     quarantine_rows(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     (
         clean_ledger(raw)
