@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givesnap.config import FOLD_SEED, RunParams
 from givesnap.models import diagnostics as D
 from givesnap.models import fits as M
 from givesnap.models import frame as MF
-from givesnap.models.least_squares import LinearFit, fit_least_squares, natural_spline_basis
+from givesnap.models.least_squares import LinearFit
 from givesnap.plans import giving as G
 from givesnap.plans import prospects as P
 from givesnap.plans.snapshot import eligible_population
@@ -139,6 +139,11 @@ def normal_qq(spark: SparkSession, data_dir: str, training_fy: int = 2019) -> Da
     return D.normal_qq(out_of_fold_predictions(spark, data_dir, training_fy), "oof_prediction")
 
 
+def calibration_trend(spark: SparkSession, data_dir: str, training_fy: int = 2019) -> DataFrame:
+    """A smoothed trend of actual on predicted giving, which shows bends that one line misses."""
+    return D.smoothed_trend(predicted_vs_actual(spark, data_dir, training_fy))
+
+
 def _linear(spark: SparkSession, data_dir: str, training_fy: int):
     frame = _labelled(spark, data_dir, _p(training_fy))
     train, test = MF.split(frame)
@@ -166,12 +171,8 @@ def _with_first_year(spark: SparkSession, data_dir: str, frame: DataFrame, p: Ru
     return MF.impute_by_type(frame.join(first, "household_id", "left"))
 
 
-def _fit_spline(train: DataFrame, design: M.LinearDesign) -> tuple[dict[str, Column], LinearFit]:
-    smooth = {}
-    for c in ("first_year", "first_year_cash_amt"):
-        smooth.update(natural_spline_basis(F.col(c), M.spline_knots(train, c), c))
-    cols = {**design.columns(), **smooth}
-    return cols, fit_least_squares(train.withColumns(cols), list(cols))
+def _fit_spline(train: DataFrame, design: M.LinearDesign) -> M.SplineFit:
+    return M.fit_splines(train, design.columns(), ("first_year", "first_year_cash_amt"))
 
 
 def spline_additive_fit(spark: SparkSession, data_dir: str, training_fy: int = 2019) -> DataFrame:
@@ -181,10 +182,10 @@ def spline_additive_fit(spark: SparkSession, data_dir: str, training_fy: int = 2
     train, test = MF.split(frame)
     design = M.linear_design(train)
     linear = M.fit_linear(train, design)
-    cols, spline = _fit_spline(train, design)
-    scored = test.withColumns(cols).select(
+    spline = _fit_spline(train, design)
+    scored = test.withColumns(spline.columns).select(
         "label",
-        spline.prediction().alias("spline"),
+        spline.fit.prediction().alias("spline"),
         linear.prediction(design.columns()).alias("linear"),
     )
     errs = scored.agg(D.rmse("label", "spline"), D.rmse("label", "linear")).first()
@@ -245,7 +246,7 @@ def holdout_errors(spark: SparkSession, data_dir: str, training_fy: int = 2019)
     kmodel, m, s = M.fit_kernel_regression(design.apply(train), kf)
     p = _p(training_fy)
     curved = checkpointed(_with_first_year(spark, data_dir, frame, p))
-    curves, spline = _fit_spline(MF.split(curved)[0], design)
+    spline = _fit_spline(MF.split(curved)[0], design)
     summed = checkpointed(_with_outreach_sums(spark, data_dir, frame, p))
     sums_design, sums = _fit_summed_lags(MF.split(summed)[0])
     scored = [
@@ -253,7 +254,7 @@ def holdout_errors(spark: SparkSession, data_dir: str, training_fy: int = 2019)
         framed.select(F.lit("linear").alias("model"), *base, linear.prediction().alias("prediction")),
         framed.select(F.lit("additive").alias("model"), *base, glm_pred.alias("prediction")),
         M.kernel_predict(kmodel, kf, m, s, framed).select(F.lit("kernel").alias("model"), *base, "prediction"),
-        curved.withColumns(curves).select(F.lit("spline").alias("model"), *base, spline.prediction().alias("prediction")),
+        curved.withColumns(spline.columns).select(F.lit("spline").alias("model"), *base, spline.fit.prediction().alias("prediction")),
         sums_design.apply(summed).select(F.lit("summed_lags").alias("model"), *base, sums.prediction().alias("prediction")),
     ]
     out = scored[0]
@@ -269,6 +270,8 @@ def model_summary(spark: SparkSession, data_dir: str, training_fy: int = 2019) -
     from pyspark.ml.regression import GeneralizedLinearRegression
 
     train, _, design, fit = _summed_lags(spark, data_dir, training_fy)
+    plain = M.linear_design(train)
+    kernel = M.kernel_features(plain.apply(train), plain.terms())
     kept = fit.kept()
     data = VectorAssembler(inputCols=kept, outputCol="features").transform(design.apply(train))
     model = GeneralizedLinearRegression(family="gaussian", link="identity", labelCol="label").fit(data)
@@ -292,8 +295,8 @@ def model_summary(spark: SparkSession, data_dir: str, training_fy: int = 2019) -
         ("fit", "summed_lags", "dispersion", float(summ.dispersion)),
         ("fit", "summed_lags", "aic", float(summ.aic)),
         ("settings", "kernel", "cost", M.KERNEL_COST),
-        ("settings", "kernel", "gamma", 1.0 / max(len(design.terms()), 1)),
-        ("settings", "kernel", "epsilon", 0.1),
+        ("settings", "kernel", "gamma", kernel.gamma),
+        ("settings", "kernel", "epsilon", M.KERNEL_EPSILON),
         ("settings", "kernel", "random_features", float(M.KERNEL_FEATURES)),
     ]
     return spark.createDataFrame(rows, "section string, name string, statistic string, value double")

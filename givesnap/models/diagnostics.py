@@ -71,6 +71,35 @@ def calibration_table(pva: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
+def smoothed_trend(pva: DataFrame, points: int = 50, reach: float = 0.2) -> DataFrame:
+    """Local linear regression of actual on predicted at evenly spaced points.
+
+    Rows count less the further they lie from a point, and not at all beyond
+    `reach` of the whole range. A row feeds the sums of the few points near it,
+    and Spark adds them up inside each map task.
+    """
+    low, high = pva.agg(F.min("predicted"), F.max("predicted")).first()
+    width = (high - low) / (points - 1) if low is not None and high > low else 1.0
+    radius = max(width, reach * width * (points - 1))
+    place = (F.col("predicted") - F.lit(low)) / width
+    near = F.sequence(
+        F.greatest(F.ceil(place - radius / width), F.lit(0)).cast("int"), F.least(F.floor(place + radius / width), F.lit(points - 1)).cast("int")
+    )
+    rows = pva.filter(F.col("actual").isNotNull() & F.col("predicted").isNotNull()).select("predicted", "actual", F.explode(near).alias("point"))
+    at = F.lit(low) + F.col("point") * width
+    x = F.col("predicted") - at
+    weight = F.pow(1 - F.pow(F.least(F.abs(x) / radius, F.lit(1.0)), 3), 3)
+    sums = rows.groupBy("point").agg(
+        F.count(F.lit(1)).alias("n"),
+        *(F.sum(weight * v).alias(name) for name, v in
+          {"w": F.lit(1.0), "wx": x, "wy": F.col("actual"), "wxx": x * x, "wxy": x * F.col("actual")}.items()),
+    )
+    spread = F.col("w") * F.col("wxx") - F.col("wx") * F.col("wx")
+    line = (F.col("wxx") * F.col("wy") - F.col("wx") * F.col("wxy")) / spread
+    trend = F.when(spread > 1e-9 * F.col("w") * F.col("wxx"), line).when(F.col("w") > 0, F.col("wy") / F.col("w"))
+    return sums.select("point", at.alias("predicted"), "n", trend.alias("trend"))
+
+
 # Coefficients of the rational approximations of the standard normal
 # quantile in Wichura (1988), algorithm AS 241 (PPND16): numerator and
 # denominator for the central region |q| <= 0.425, then for r <= 5 and r > 5.

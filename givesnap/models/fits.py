@@ -19,8 +19,19 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from givesnap.config import FOLD_SEED
+from givesnap.session import checkpointed
 from givesnap.models.frame import LAG_FEATURES, indicator_columns, segment_levels
-from givesnap.models.least_squares import INTERCEPT, LinearFit, fit_least_squares
+from givesnap.models.least_squares import (
+    INTERCEPT,
+    LinearFit,
+    fit_least_squares,
+    freedom,
+    moments,
+    natural_spline_basis,
+    penalty_for,
+    roughness,
+    solve,
+)
 
 # Forest settings: 500 trees, square root of the feature count per split,
 # at least 5 rows per leaf, and the deepest trees MLlib grows.
@@ -38,8 +49,13 @@ LINEAR_NUMERIC = (
     *[f"cash_tfy{k}" for k in range(5)], *[f"cru_tfy{k}" for k in range(5)],
 )
 SEGMENT = "cru_giving_segment"
-# Kernel regression settings: cost 1, insensitivity 0.1, random features.
+# Smooth curves: intervals between their knots, and the degrees of freedom they keep.
+SPLINE_INTERVALS = 12
+SPLINE_FREEDOM = 4.0
+# Kernel regression settings: cost 1, errors below 0.1 free, rounds of the solver, random features.
 KERNEL_COST = 1.0
+KERNEL_EPSILON = 0.1
+KERNEL_ROUNDS = 20
 KERNEL_FEATURES = 300
 
 
@@ -117,13 +133,45 @@ def fit_gaussian_glm(train: DataFrame, design: LinearDesign, kept: Sequence[str]
     return coef
 
 
-def spline_knots(train: DataFrame, column: str, df: int = 4) -> list[float]:
-    """Knots at evenly spaced quantiles of the training rows: df + 1 of them.
+def spline_knots(train: DataFrame, column: str, intervals: int = SPLINE_INTERVALS) -> list[float]:
+    """Knots at evenly spaced quantiles of the training rows.
 
     The quantile sketch is distributed; only the knot values come back.
     """
-    probs = [i / df for i in range(df + 1)]
-    return train.approxQuantile(column, probs, 0.001)
+    return train.approxQuantile(column, [i / intervals for i in range(intervals + 1)], 0.001)
+
+
+@dataclass(frozen=True)
+class SplineFit:
+    """An additive fit: linear terms, and smooth curves with the degrees of freedom each of them keeps."""
+
+    columns: dict[str, Column]
+    fit: LinearFit
+    freedom: dict[str, float]
+
+
+def fit_splines(train: DataFrame, linear: dict[str, Column], smooth: Sequence[str], df: float = SPLINE_FREEDOM) -> SplineFit:
+    """Least squares with a penalised natural cubic spline in each smooth column.
+
+    Each curve has many knots, and its bends are penalised just so much that it
+    keeps df degrees of freedom. The penalties follow from the same moments as
+    the fit, so the rows are read no more often than for a linear one.
+    """
+    columns, rough = dict(linear), {}
+    for name in smooth:
+        knots = spline_knots(train, name)
+        basis = natural_spline_basis(F.col(name), knots, name)
+        rough[name] = (slice(len(columns), len(columns) + len(basis)), roughness(knots) if len(basis) > 1 else np.zeros((1, 1)))
+        columns |= basis
+    terms = list(columns)
+    found = moments(train.select(*[c.alias(t) for t, c in columns.items()], "label"), terms)
+    penalty, kept = np.zeros((len(terms), len(terms))), {}
+    scale = np.where(found.sd > 0, found.sd, np.inf)[:-1]
+    for name, (at, cost) in rough.items():
+        gram = found.corr[at, at]
+        penalty[at, at] = penalty_for(gram, cost / np.outer(scale[at], scale[at]), df)
+        kept[name] = freedom(gram, penalty[at, at])
+    return SplineFit(columns, solve(found, terms, penalty), kept)
 
 
 @dataclass(frozen=True)
@@ -136,6 +184,10 @@ class KernelFeatures:
     weights: np.ndarray
     offsets: np.ndarray
 
+    @property
+    def gamma(self) -> float:
+        return 1.0 / max(len(self.inputs), 1)
+
     def features(self) -> Column:
         """The random features as an ML vector, computed batch by batch.
 
@@ -184,20 +236,35 @@ def kernel_features(train: DataFrame, inputs: Sequence[str], n_features: int = K
     )
 
 
-def fit_kernel_regression(train: DataFrame, kf: KernelFeatures, cost: float = KERNEL_COST):
-    """Fit the standardised label on the random features with a ridge penalty.
+def fit_kernel_regression(train: DataFrame, kf: KernelFeatures, cost: float = KERNEL_COST, epsilon: float = KERNEL_EPSILON,
+                          rounds: int = KERNEL_ROUNDS):
+    """Support-vector regression of the standardised label on the random features.
 
-    The penalty 1 / (cost * n) matches the support-vector objective's balance
-    of weight norm against summed loss; squared loss stands in for the
-    epsilon-insensitive loss. Returns (model, label mean, label sd).
+    Minimises half the squared weights plus cost times the sum of what each
+    error exceeds epsilon by, so single wild labels pull no harder than others.
+    Every round replaces the loss by parabolas that touch it at the present
+    errors and lie above it elsewhere. Their minimum is one distributed weighted
+    least-squares fit, and it never makes the loss larger. Returns (model, label
+    mean, label sd).
     """
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("m"), F.stddev_pop("label").alias("s")).first()
-    n, m, s = int(stats["n"]), float(stats["m"]), float(stats["s"] or 1.0) or 1.0
-    data = train.select(kf.features().alias("features"), ((F.col("label") - F.lit(m)) / F.lit(s)).alias("z"))
-    model = LinearRegression(
-        featuresCol="features", labelCol="z", regParam=1.0 / (cost * max(n, 1)), elasticNetParam=0.0,
-        standardization=False, solver="normal",
-    ).fit(data)
+    stats = train.agg(F.avg("label").alias("m"), F.stddev_pop("label").alias("s")).first()
+    m, s = float(stats["m"]), float(stats["s"] or 1.0) or 1.0
+    data = checkpointed(train.select(kf.features().alias("features"), ((F.col("label") - F.lit(m)) / F.lit(s)).alias("z")))
+    scored, model = data.withColumn("prediction", F.lit(0.0)), None
+    for _ in range(rounds):
+        error = F.col("z") - F.col("prediction")
+        above, below = (F.greatest(F.abs(side - epsilon), F.lit(1e-3)) for side in (error, -error))
+        touching = scored.select(
+            "features",
+            (F.col("z") - epsilon * (below - above) / (below + above)).alias("goal"),
+            (0.5 / above + 0.5 / below).alias("weight"),
+        )
+        total = touching.agg(F.sum("weight")).first()[0]
+        model = LinearRegression(
+            featuresCol="features", labelCol="goal", weightCol="weight", regParam=1.0 / (cost * total), elasticNetParam=0.0,
+            standardization=False, solver="normal",
+        ).fit(touching)
+        scored = model.transform(data)
     return model, m, s
 
 
