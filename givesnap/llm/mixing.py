@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from givesnap.llm.tables import WORD, hash_key, key_range, range_bits, read
+from givesnap.llm.tables import WORD, hash_key, key_range, packed, range_bits, read, unpacked
 from givesnap.session import checkpointed
 
 WEIGHTS = (5, 2, 1)
@@ -122,16 +122,13 @@ def first_words(text: Column, n: Column) -> Column:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, the last copy cut where the budget ends."""
-    mix = mix_sources(docs)
+    rows, places = packed(docs, "doc_id", "text", "source")
+    mix = mix_sources(rows)
     copies = F.col("epochs") + (F.col("part") > 0).cast("int")
     cut = (F.col("copy") > F.col("epochs")) & (F.col("part") < F.col("size"))
     text = F.when(cut, first_words(F.col("text"), F.col("part"))).otherwise(F.col("text"))
-    return (
-        mix.filter(copies > 0)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
-        .withColumn("text", text)
-        .select(*docs.columns)
-    )
+    taken = mix.filter(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
+    return unpacked(taken.withColumn("text", text), places)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givesnap.llm.tables import read
+from givesnap.llm.tables import packed, read, unpacked
 
 #: Rated documents that the model is fitted on, at most.
 SAMPLE = 10_000
@@ -140,7 +140,8 @@ def graded(docs: DataFrame, model: GradeModel) -> DataFrame:
 
 def without_rejected(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents whose top-grade probability is at least `least`."""
-    return graded(docs, train(docs, labels)).filter(F.col("rating.top_probability") >= least).select(*docs.columns)
+    rows, places = packed(docs, "text")
+    return unpacked(graded(rows, train(docs, labels)).filter(F.col("rating.top_probability") >= least), places)
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:

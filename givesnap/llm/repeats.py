@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givesnap.llm.tables import read, whole_groups
+from givesnap.llm.tables import packed, read, unpacked, whole_groups
 from givesnap.session import checkpointed
 
 LENGTH, GRAM = 200, 64
@@ -278,14 +278,15 @@ def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
         .agg(F.collect_set(F.struct("doc_id", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("spans"))
     )
     own = F.filter("spans", lambda s: s["doc_id"].eqNullSafe(F.col("doc_id")))  # not of a text whose hash is the same
-    cut_texts = F.pandas_udf(_cut_texts, "bytes binary, n_removed long, n_spans long")
+    # Spark would cut the texts once more for every use of the result if it took the function for a plain one.
+    cut_texts = F.pandas_udf(_cut_texts, "bytes binary, n_removed long, n_spans long").asNondeterministic()
     kept = cut_texts(F.col("text").cast("binary"), F.col("own.begin"), F.col("own.end"))
     columns = [c for c in docs.columns if c.lower() != "kept"]
     return keyed.join(spans, "uid", "left").withColumn("own", own).select(*columns, kept.alias("kept"))
 
 
 def _readable(raw: pd.Series) -> pd.Series:
-    return raw.map(lambda b: b.decode("utf-8", "ignore"))
+    return raw.map(lambda b: b.decode("utf-8", "ignore"), na_action="ignore")
 
 
 def deduplicated_texts(docs: DataFrame) -> DataFrame:
@@ -293,10 +294,12 @@ def deduplicated_texts(docs: DataFrame) -> DataFrame:
 
     A character that a removed range cuts through goes as a whole.
     """
-    found = without_repeats(docs)
-    left = F.pandas_udf(_readable, "string")("kept.bytes")
-    text = F.when(F.col("kept.n_removed") == 0, F.col("text")).otherwise(left)
-    return found.withColumn("text", text).filter((F.col("kept.n_removed") == 0) | (F.length("text") > 0)).select(*docs.columns)
+    rows, places = packed(docs, "doc_id", "text")
+    found = without_repeats(rows)
+    touched = F.col("kept.n_removed") > 0
+    left = F.pandas_udf(_readable, "string").asNondeterministic()(F.when(touched, F.col("kept.bytes")))
+    cut = found.withColumn("left", left).filter(~touched | (F.length("left") > 0))
+    return unpacked(cut.withColumn("text", F.when(touched, F.col("left")).otherwise(F.col("text"))), places)
 
 
 def repeat_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:

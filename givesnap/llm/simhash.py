@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givesnap.llm.components import connected_components
-from givesnap.llm.tables import read, whole_groups
+from givesnap.llm.tables import packed, read, unpacked, whole_groups
 from givesnap.session import checkpointed
 
 SEED = 42
@@ -186,12 +186,13 @@ def without_near_duplicates(docs: DataFrame, width: int = 3, radius: int = RADIU
     decides between rows that share an id. Of identical rows one stays: they
     are reduced where they are read, before any are brought together.
     """
-    values = [c for name in docs.columns for c in (F.isnull(name), F.col(name))]
+    rows, places = packed(docs, "doc_id", "text")
+    values = [c for column in places.values() for c in (F.isnull(column), column)]
     row_key = F.concat_ws(" ", F.xxhash64(*values), F.xxhash64(F.lit(1), *values))  # 128 bits tell all rows apart
-    keyed = docs.withColumn("row_key", row_key)
+    keyed = rows.withColumn("row_key", row_key)
     found = checkpointed(fingerprints(keyed, width, ("doc_id", "row_key")))
     _, least = _least_of_components(found, F.struct(F.isnull("doc_id").alias("absent"), "doc_id", "row_key"), radius)
-    return keyed.dropDuplicates(["row_key"]).join(least.select("least.row_key"), "row_key", "left_semi").select(*docs.columns)
+    return unpacked(keyed.dropDuplicates(["row_key"]).join(least.select("least.row_key"), "row_key", "left_semi"), places)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,21 @@ def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str], rows: int) ->
         yield pd.concat(held, ignore_index=True)
 
 
+def packed(docs: DataFrame, *needed: str) -> tuple[DataFrame, dict[str, Column]]:
+    """docs with only the needed columns and one struct of all others, and where each column now stands.
+
+    An operator can then add columns of any name without touching the caller's.
+    """
+    others = [c for c in docs.columns if c not in needed]
+    places = {c: F.col(c) if c in needed else F.col("others")[c] for c in docs.columns}
+    return docs.select(*needed, *([F.struct(*others).alias("others")] if others else [])), places
+
+
+def unpacked(rows: DataFrame, places: dict[str, Column]) -> DataFrame:
+    """The caller's columns again, as `packed` found them."""
+    return rows.select(*(column.alias(name) for name, column in places.items()))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The rows of the batches, about `size` bytes of text at a time, or one text where that is longer."""
     for batch in batches:
