@@ -244,7 +244,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                             rows, size = [], 0
                     yield pd.DataFrame(rows, columns=names, dtype=object)
 
-    return archives.select("archive").repartition(F.col("archive")).mapInPandas(parse, RECORD)
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # named, or Spark would join these few names into one task
+    return archives.select("archive").repartition(tasks, "archive").mapInPandas(parse, RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +254,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_archives(archives, payloads=False).filter(F.col("problem").isNull())
 
     def number(column: str):
-        return F.try_to_number(F.substring_index(column, ":", -1), F.lit("9" * 19)).cast("long")
+        return F.substring_index(column, ":", -1).try_cast("long")
 
     return records.select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")

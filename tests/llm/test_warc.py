@@ -7,6 +7,7 @@ import hashlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from givesnap.llm import warc
 
@@ -49,3 +50,17 @@ def test_damage_costs_only_the_damaged_records(pack):
 
 def test_empty_file():
     assert list(warc.salvage(io.BytesIO(b""))) == []
+
+
+def test_archives_are_read_by_several_tasks(spark, tmp_path):
+    """One of the archives is cut short on purpose."""
+    for i in range(20):
+        payload = f"page {i}".encode()
+        record = gzip.compress(warc.render_record(-i, "u", payload, hashlib.sha1(payload).hexdigest(), None, "2020-01-01T00:00:00Z"))
+        (tmp_path / f"{i}.warc.gz").write_bytes(record + record[:-9] * (i == 7))
+    archives = spark.createDataFrame([(f"file://{tmp_path}/{i}.warc.gz",) for i in range(20)], "archive string")
+    rows = warc.read_archives(archives).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r["task"] for r in rows}) > 1
+    assert sorted(int(r["record_id"].split(":")[-1]) for r in rows if r["problem"] is None) == list(range(-19, 1))
+    (gap,) = [r for r in rows if r["problem"] is not None]
+    assert gap["archive"].endswith("/7.warc.gz") and gap["length"] > 0
