@@ -140,7 +140,6 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, range_bytes: int = RANGE_
             phrase, text = word_windows(batch["text"])
             table = pa.table({"lang": batch["lang"].take(pa.array(text)), "phrase": phrase})
             table = table.group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")])
-            table = table.sort_by("phrase")  # neighbours then share their first words, and the shuffle compresses well
             for part in table.combine_chunks().to_batches():
                 piece = np.searchsorted(bounds, leads(part["phrase"]), "right").astype(np.int32)
                 yield pa.record_batch([part["lang"], part["phrase"], part["count_all"], pa.array(piece)], ["lang", "phrase", "n", "piece"])
