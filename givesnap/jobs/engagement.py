@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from givesnap.config import RunParams
+from givesnap.config import CODES, RunParams
 from givesnap.plans import engagement as N
 from givesnap.sources.tables import Tables
 
@@ -23,9 +25,11 @@ def activity_summary(spark: SparkSession, data_dir: str, training_fy: int = 2019
     return N.activity_summary(t.constituents, t.engagements, _p(training_fy))
 
 
-def committee_summary(spark: SparkSession, data_dir: str, training_fy: int = 2019) -> DataFrame:
+def committee_summary(spark: SparkSession, data_dir: str, training_fy: int = 2019,
+                      leading: Sequence[str] = CODES.leadership_committees) -> DataFrame:
+    """Committee service per household; every role on a committee in `leading` counts as leadership."""
     t = Tables(spark, data_dir)
-    return N.committee_summary(t.constituents, t.engagements, _p(training_fy))
+    return N.committee_summary(t.constituents, t.engagements, _p(training_fy), leading)
 
 
 def event_summary(spark: SparkSession, data_dir: str, training_fy: int = 2019) -> DataFrame:

@@ -28,11 +28,10 @@ def ingest_gift_ledger(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest_ledger(read_table(spark, data_dir, "gift_ledger"), out)
 
 
-def ledger_incremental_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                             max_days: int | None = None) -> DataFrame:
+def ledger_incremental_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the pending posting days into the clean ledger table and return it."""
     out = table_dir or work_path(spark, "ledger_incremental_merge", _tag(data_dir))
-    return merge_ledger_postings(read_table(spark, data_dir, "gift_ledger"), out, max_days)
+    return merge_ledger_postings(read_table(spark, data_dir, "gift_ledger"), out)
 
 
 def daf_tagged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

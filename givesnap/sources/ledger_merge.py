@@ -83,11 +83,11 @@ def posting_days(raw: DataFrame) -> dict[date, tuple]:
     return {day: tuple(rest) for day, *rest in days.collect()}
 
 
-def merge_ledger_postings(raw: DataFrame, table_dir: str, max_days: int | None = None) -> DataFrame:
-    """Commit and upsert the posting days of raw that are new or changed, oldest first (at most max_days of them)."""
+def merge_ledger_postings(raw: DataFrame, table_dir: str) -> DataFrame:
+    """Commit and upsert the posting days of raw that are new or changed,."""
     spark = raw.sparkSession
     merged, found = merged_days(spark, table_dir), posting_days(raw)
-    days = sorted(day for day in found if merged.get(day) != found[day])[:max_days]
+    days = sorted(day for day in found if merged.get(day) != found[day])
     if days:
         pending = F.col("posting_day").isin(days)
         (

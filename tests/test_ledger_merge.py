@@ -17,9 +17,9 @@ def test_merge_in_steps_equals_ingestion(spark, data_root):
     raw = read_table(spark, f"{data_root}/odd", "gift_ledger")
     want = spark_rows(clean_ledger(raw))
     table = tempfile.mkdtemp(prefix="ledger-merge-")
-    merge_ledger_postings(raw, table, max_days=1)
+    merge_ledger_postings(raw.filter(F.col("posted_at") < "2010-01-01"), table)
     first = last_committed_day(spark, table)
-    merge_ledger_postings(raw, table, max_days=25)
+    merge_ledger_postings(raw.filter(F.col("posted_at") < "2012-01-01"), table)
     assert last_committed_day(spark, table) > first
     got = merge_ledger_postings(raw, table)
     assert spark_rows(got) == want
