@@ -24,7 +24,6 @@ LOG_SCHEMA = T.StructType([
     T.StructField("contact_day", T.DateType()),
     T.StructField("author_id", T.StringType()),
 ])
-FILES_PER_BATCH = 4
 
 
 def new_reports(reports: DataFrame) -> DataFrame:
@@ -36,20 +35,19 @@ def new_reports(reports: DataFrame) -> DataFrame:
 
 
 def start_contact_counts(spark: SparkSession, landing_dir: str, out_dir: str,
-                         files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream from landing_dir; files_per_batch bounds a micro-batch, which else takes all files that have arrived."""
     ensure_checkpoint_dir(spark)
     use_rocksdb_state(spark)
-    reports = (
-        spark.readStream.schema(SCHEMAS["contact_reports"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    source = spark.readStream.schema(SCHEMAS["contact_reports"])
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/reports/batch_id={batch_id}")
 
     writer = (
-        new_reports(reports)
+        new_reports(source.parquet(landing_dir))
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .outputMode("append")
@@ -68,6 +66,6 @@ def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_contact_counts(spark: SparkSession, landing_dir: str, out_dir: str,
-                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     start_contact_counts(spark, landing_dir, out_dir, files_per_batch).awaitTermination()
     return daily_counts(spark, out_dir)

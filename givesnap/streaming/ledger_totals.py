@@ -1,14 +1,12 @@
 """Running giving totals per household and fiscal year from streamed postings.
 
 Postings of one ledger allocation (tx_number, tx_sequence) can arrive more
-than once: exact repeats and re-postings with a later posted_at. A stateful
-operator keyed by the allocation keeps the winning posting (latest posted_at,
-then the larger credit, then the remaining columns ascending with nulls
-first, the same rule as the batch ledger cleaning). When a batch changes the
-winner it emits a retraction of the old winner and the new winner as signed
-delta rows; the deltas are logged per micro-batch and summed per household
-and fiscal year when read. The result therefore does not depend on arrival
-order or on how the stream is cut into batches.
+than once: exact repeats and re-postings with a later posted_at. A streaming
+aggregation keyed by the allocation keeps the winning posting, by the same rule
+as the batch ledger cleaning. Each micro-batch logs the winners of the
+allocations it touched; the totals take every allocation's best logged winner.
+The result therefore does not depend on arrival order or on how the stream is
+cut into batches.
 
 State is one small row per allocation, spread over the state store by the
 allocation key; a household with many postings costs nothing extra there.
@@ -16,153 +14,54 @@ allocation key; a household with many postings costs nothing extra there.
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from givesnap.plans import giving as G
 from givesnap.session import ensure_checkpoint_dir, use_rocksdb_state
 from givesnap.sources.ledger import LEDGER_COLUMNS, LEDGER_KEY, valid_rows
 from givesnap.sources.tables import SCHEMAS
 
-MONEY_SUM = "decimal(28,2)"
-DELTA_SCHEMA = T.StructType([
-    T.StructField("household_id", T.StringType()),
-    T.StructField("fiscal_year", T.IntegerType()),
-    T.StructField("cash", T.DecimalType(18, 2)),
-    T.StructField("pledge", T.DecimalType(18, 2)),
-    T.StructField("ngc", T.DecimalType(18, 2)),
-    T.StructField("rows", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("winner", T.StringType())])
-# Columns after posted_at and the credit that settle ties, ascending, nulls first.
-TIE_COLUMNS = tuple(c for c in LEDGER_COLUMNS if c not in (*LEDGER_KEY, "posted_at", "hh_recognition_credit"))
-FILES_PER_BATCH = 4
-
-
-def _encode(v):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
-        return pd.Timestamp(v).isoformat()
-    if isinstance(v, decimal.Decimal):
-        return str(v)
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _decode(row: dict) -> dict:
-    out = dict(row)
-    for c in ("posted_at", "date_of_record"):
-        if out.get(c) is not None:
-            out[c] = pd.Timestamp(out[c])
-    if out.get("hh_recognition_credit") is not None:
-        out["hh_recognition_credit"] = decimal.Decimal(out["hh_recognition_credit"])
-    if out.get("legal_amount") is not None:
-        out["legal_amount"] = decimal.Decimal(out["legal_amount"])
-    return out
-
-
-def _asc_nulls_first(v):
-    return (0, 0) if v is None else (1, v)
-
-
-def _winner(rows: list[dict]) -> dict:
-    """The winning posting: latest posted_at, then larger credit, then the
-    smallest tie columns with nulls first."""
-    top = max((r["posted_at"], r["hh_recognition_credit"]) for r in rows)
-    tied = [r for r in rows if (r["posted_at"], r["hh_recognition_credit"]) == top]
-    return min(tied, key=lambda r: tuple(_asc_nulls_first(r.get(c)) for c in TIE_COLUMNS))
-
-
-def _delta(row: dict, sign: int) -> dict:
-    credit = row["hh_recognition_credit"]
-    kind = row["tx_gypm_ind"]
-    zero = decimal.Decimal("0.00")
-    return {
-        "household_id": row["household_id"],
-        "fiscal_year": row["fiscal_year"],
-        "cash": sign * (credit if kind != "P" else zero),
-        "pledge": sign * (credit if kind == "P" else zero),
-        "ngc": sign * (credit if kind != "Y" else zero),
-        "rows": sign,
-    }
-
-
-def _frame(out: list[dict]) -> pd.DataFrame:
-    frame = pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
-    frame["fiscal_year"] = frame["fiscal_year"].astype("Int32")
-    return frame
-
-
-def replace_postings(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per allocation: keep the winning posting and emit signed deltas when it changes."""
-    encoded: list[dict] = []
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            encoded.append({c: _encode(rec.get(c)) for c in LEDGER_COLUMNS})
-    if not state.exists and len(encoded) == 1:
-        # First sighting of the allocation: the posting wins as it is.
-        state.update((json.dumps(encoded[0]),))
-        yield _frame([_delta(_decode(encoded[0]), 1)])
-        return
-    stored = json.loads(state.get[0]) if state.exists else None
-    candidates = [_decode(r) for r in encoded] + ([_decode(stored)] if stored else [])
-    best = _winner(candidates)
-    best_encoded = {c: _encode(best.get(c)) for c in LEDGER_COLUMNS}
-    if stored is not None and best_encoded == stored:
-        return
-    out = [_delta(best, 1)]
-    if stored is not None:
-        out.append(_delta(_decode(stored), -1))
-    state.update((json.dumps(best_encoded),))
-    yield _frame(out)
-
-
-def posting_deltas(postings: DataFrame) -> DataFrame:
-    """Signed per-household deltas from a stream of raw ledger postings."""
-    return (
-        valid_rows(postings)
-        .groupBy(*LEDGER_KEY)
-        .applyInPandasWithState(
-            replace_postings,
-            outputStructType=DELTA_SCHEMA,
-            stateStructType=STATE_SCHEMA,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
 
+def ranked_posting() -> Column:
+    """A posting as a struct whose smallest value is the winner: latest posted_at, then the larger credit.
+
+    The other columns follow in the ledger's order and settle what is still tied.
+    """
+    rest = [c for c in LEDGER_COLUMNS if c not in (*LEDGER_KEY, "posted_at", "hh_recognition_credit")]
+    return F.struct(
+        F.col("posted_at").isNull().alias("untimed"),
+        (-F.unix_micros(F.col("posted_at").cast("timestamp"))).alias("recency"),
+        (-F.col("hh_recognition_credit")).alias("debit"),
+        *rest,
+    )
 
-def _log_batch(log_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own partition makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
 
-    return write
+def winning_postings(postings: DataFrame) -> DataFrame:
+    """The winner of every allocation, from a stream or a table of raw ledger postings."""
+    return valid_rows(postings).groupBy(*LEDGER_KEY).agg(F.min(ranked_posting()).alias("winner"))
 
 
 def start_ledger_totals(spark: SparkSession, landing_dir: str, out_dir: str,
-                        files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
-    """Start the stream from landing_dir; state and delta log live under out_dir."""
+                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream from landing_dir; state and the log of winners live under out_dir.
+
+    files_per_batch bounds a micro-batch; without it a batch takes all files that have arrived.
+    """
     ensure_checkpoint_dir(spark)
     use_rocksdb_state(spark)
-    postings = (
-        spark.readStream.schema(SCHEMAS["gift_ledger"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    source = spark.readStream.schema(SCHEMAS["gift_ledger"])
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        # Overwriting the batch's own partition makes a replayed batch idempotent.
+        batch.write.mode("overwrite").parquet(f"{out_dir}/winners/batch_id={batch_id}")
+
     writer = (
-        posting_deltas(postings)
-        .writeStream.foreachBatch(_log_batch(f"{out_dir}/deltas"))
+        winning_postings(source.parquet(landing_dir))
+        .writeStream.foreachBatch(log)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .outputMode("update")
     )
@@ -171,23 +70,29 @@ def start_ledger_totals(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def fy_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Fold the delta log into totals per household and fiscal year."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{out_dir}/deltas")
+    """Totals per household and fiscal year over the latest winner of every allocation."""
+    schema = winning_postings(spark.createDataFrame([], SCHEMAS["gift_ledger"])).schema
+    log = spark.read.schema(schema).parquet(f"{out_dir}/winners")
+    latest = log.groupBy(*LEDGER_KEY).agg(F.min("winner").alias("winner")).select("winner.*")
+    credit = -F.col("debit")
+
+    def total(counted: Column) -> Column:
+        return F.sum(F.when(counted, credit).otherwise(0)).cast(G.MONEY_SUM)
+
     return (
-        deltas.filter(F.col("fiscal_year").isNotNull())
+        latest.filter(G.fy().isNotNull())
         .groupBy("household_id", "fiscal_year")
         .agg(
-            F.sum("cash").cast(MONEY_SUM).alias("cash"),
-            F.sum("pledge").cast(MONEY_SUM).alias("pledge"),
-            F.sum("ngc").cast(MONEY_SUM).alias("ngc"),
-            F.sum("rows").cast("bigint").alias("rows"),
+            total(G.kind() != "P").alias("cash"),
+            total(G.kind() == "P").alias("pledge"),
+            total(G.kind() != "Y").alias("ngc"),
+            F.count("*").alias("rows"),
         )
-        .filter(F.col("rows") > F.lit(0))
     )
 
 
 def run_ledger_totals(spark: SparkSession, landing_dir: str, out_dir: str,
-                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Process everything in landing_dir (resuming from out_dir's checkpoint) and read the totals."""
     start_ledger_totals(spark, landing_dir, out_dir, files_per_batch).awaitTermination()
     return fy_totals(spark, out_dir)
