@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from givesnap.config import CODES, RunParams
 from givesnap.functions import calendar_date, dollar_lower_bound, fiscal_year, flag
 from givesnap.operators.aggregates import ordered_join, top_per_group
+from givesnap.operators.ranking import global_row_number
 from givesnap.plans.channels import household_map
 
 
@@ -220,6 +221,33 @@ def contact_totals(constituents: DataFrame, reports: DataFrame, p: RunParams) ->
     )
 
 
+def last_contacts(constituents: DataFrame, reports: DataFrame, p: RunParams) -> DataFrame:
+    """The day of the latest contact report of any kind on a household's members, up to the end of year T."""
+    end = F.lit(p.fy_end_exclusive(p.training_fy)).cast("timestamp_ntz")
+    latest = reports.filter(F.col("contact_date") < end).groupBy("id_number").agg(F.max("contact_date").alias("latest"))
+    return (
+        latest.join(household_map(constituents), "id_number")
+        .groupBy("household_id")
+        .agg(calendar_date(F.max("latest")).alias("last_contact"))
+    )
+
+
+def unmanaged_households(scores: DataFrame, managers: DataFrame, ratings: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Scored households without a manager, the one with the highest predicted giving first.
+
+    scores(household_id, predicted) may hold several members of a household;
+    the other inputs have at most one row per household.
+    """
+    best = scores.groupBy("household_id").agg(F.max("predicted").alias("predicted"))
+    found = (
+        best.join(managers, "household_id", "left_anti")
+        .join(ratings.select("household_id", "evaluation_lower_bound"), "household_id", "left")
+        .join(contacts.select("household_id", "last_contact"), "household_id", "left")
+        .select("household_id", "predicted", "evaluation_lower_bound", "last_contact")
+    )
+    return global_row_number(found, [F.col("predicted").desc(), F.col("household_id")], "priority")
+
+
 # Ratings --------------------------------------------------------------------
 
 def rating_lower_bound(evaluations: DataFrame) -> DataFrame:
