@@ -7,11 +7,12 @@ named users.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from givesnap.llm.tables import read
 
+ASSISTANT = "<|assistant|>\n"
 END = "<|end|>\n"
 
 
@@ -20,68 +21,77 @@ def _plain(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
-def _render(turn: Column, speaker: Column, shared: list[str]) -> Column:
-    role = turn["role"]
-    head = (
+def _head(role: Column, shared: list[str]) -> Column:
+    """How a turn opens for everyone but the one who says it."""
+    return (
         F.when(role.isNull(), F.lit("<|user|>\n"))
         .when(role.isin(shared), F.concat(F.lit("<|"), _plain(role), F.lit("|>\n")))
-        .when(role == speaker, F.lit("<|assistant|>\n"))
         .otherwise(F.concat(F.lit("<|user name="), _plain(role), F.lit("|>\n")))
     )
-    own = F.coalesce(role == speaker, F.lit(False))
-    return F.struct(head.alias("head"), F.concat(_plain(turn["text"]), F.lit(END)).alias("body"), own.alias("own"))
 
 
-def rotate_speakers(turns: DataFrame, shared: tuple[str, ...] = ("system",), span: int = 64, crowd: int = 4096) -> DataFrame:
+def _mask(said: str, speaker: Column) -> Column:
+    """Where the speaker's turns lie in the text of their own view.
+
+    `at` counts characters as if nobody were the assistant. Each earlier turn of
+    the speaker shifts that by the difference between the two ways to open it.
+    """
+
+    def place(turn: Column, earlier: Column) -> Column:
+        opened = F.lit(len(ASSISTANT))
+        start = turn["at"] + opened + earlier * (opened - F.length(turn["head"]))
+        return F.struct(start.cast("int").alias("start"), (start + F.length(turn["body"])).cast("int").alias("stop"))
+
+    return F.transform(F.filter(said, lambda turn: turn["role"] == speaker), place)
+
+
+def rotate_speakers(turns: DataFrame, shared: tuple[str, ...] = ("system",), span: int | None = None) -> DataFrame:
     """The dialogues of turns(conv_id, turn, role, text) as each speaker's training text.
 
-    Returns conv_id, speaker, from_turn, piece, turns, text and mask: the
-    [start, stop) character ranges of text that the speaker says, end marker
-    included. Roles in `shared` keep their name in every view and have none of
-    their own. A turn without a role is an unnamed user's, a null text is
-    empty, and markers inside a text are spaced apart. Turns without a number
-    come last; turns of one number go by role and text, and repeated rows repeat.
-    A conversation in which nobody is named has no view and gives no row.
-
-    A row holds the turns of `span` turn numbers; longer dialogues continue in
-    further rows, in order of from_turn and piece. Where over `crowd` turns
-    share so few numbers, each number gets rows of its own, dealt by text.
+    Returns one row per dialogue and speaker: conv_id, speaker, from_turn (its
+    smallest turn number), turns, text and mask: the [start, stop) character
+    ranges of text that the speaker says, end marker included. Roles in `shared`
+    keep their name in every view and have none of their own. A turn without a
+    role is an unnamed user's, a null text is empty, and markers inside a text
+    are spaced apart. Turns without a number come last; turns of one number go
+    by role and rendered text, and repeated rows repeat. A conversation in which nobody is
+    named has no view and gives no row. Turns without a conv_id belong to no
+    common dialogue: each stands alone, together with its exact copies.
+
+    A dialogue is one text and so has to fit into a task. With `span`, it is
+    instead cut into pieces of that many turn numbers, each rendered for those
+    who speak in it.
     """
-    rows = turns.select("conv_id", "turn", F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
-    rows = rows.withColumn("range", F.floor(F.col("turn") / span).cast("long"))
-    same = [F.col("conv_id").eqNullSafe(F.col("c")), F.col("range").eqNullSafe(F.col("r"))]
-    crowded = (
-        rows.groupBy(F.col("conv_id").alias("c"), F.col("range").alias("r")).agg(F.count("*").alias("n")).filter(F.col("n") > crowd)
+    role, text = F.col("role").cast("string"), F.col("text").cast("string")
+    lines = turns.select(
+        "conv_id",
+        "turn",
+        role.alias("role"),
+        _head(role, list(shared)).alias("head"),
+        F.concat(_plain(text), F.lit(END)).alias("body"),
+        F.when(F.col("conv_id").isNull(), F.xxhash64("turn", role, text)).alias("alone"),
+        (F.floor(F.col("turn") / span) if span else F.lit(0)).alias("part"),
     )
-    dealt = F.pmod(F.xxhash64("role", "text"), F.ceil(F.col("n") / crowd)).cast("int")
-    parts = (
-        rows.join(crowded, same[0] & same[1], "left")
-        .withColumn("from_turn", F.when(F.col("n").isNotNull(), F.col("turn")).otherwise(F.col("range") * span))
-        .withColumn("piece", F.coalesce(dealt, F.lit(0)))
-        .groupBy("conv_id", "from_turn", "piece")
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text"))).alias("said"))
+    dialogue = ["conv_id", "alone", "part"]
+    before = Window.partitionBy(*dialogue).orderBy(F.col("turn").asc_nulls_last(), "role", "body").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.coalesce(F.sum(F.length("head") + F.length("body")).over(before), F.lit(0))
+    dialogues = (
+        lines.withColumn("at", at)
+        .groupBy(*dialogue)
+        .agg(F.min("turn").alias("from_turn"), F.sort_array(F.collect_list(F.struct("at", "role", "head", "body"))).alias("said"))
     )
-    speakers = rows.filter(F.col("role").isNotNull() & ~F.col("role").isin(list(shared)))
-    speakers = speakers.select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct()
-    views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of"))).withColumn(
-        "lines", F.transform("said", lambda t: _render(t, F.col("speaker"), list(shared)))
+    named = F.array_distinct(F.filter("said.role", lambda r: r.isNotNull() & ~r.isin(list(shared))))
+    speaker = F.col("speaker")
+    opened = F.transform(
+        "said", lambda turn: F.concat(F.when(turn["role"] == speaker, F.lit(ASSISTANT)).otherwise(turn["head"]), turn["body"])
     )
-
-    def add(state: Column, line: Column) -> Column:
-        start = state["at"] + F.length(line["head"])
-        stop = start + F.length(line["body"])
-        spans = F.when(line["own"], F.array_append(state["mask"], F.struct(start.alias("start"), stop.alias("stop"))))
-        return F.struct(stop.alias("at"), spans.otherwise(state["mask"]).alias("mask"))
-
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int>>").alias("mask"))
-    return views.select(
+    return dialogues.withColumn("speaker", F.explode(named)).select(
         "conv_id",
         "speaker",
         "from_turn",
-        "piece",
-        F.size("lines").alias("turns"),
-        F.array_join(F.transform("lines", lambda x: F.concat(x["head"], x["body"])), "").alias("text"),
-        F.aggregate("lines", none, add)["mask"].alias("mask"),
+        F.size("said").alias("turns"),
+        F.array_join(opened, "").alias("text"),
+        _mask("said", speaker).alias("mask"),
     )
 
 
