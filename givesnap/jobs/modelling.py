@@ -17,6 +17,7 @@ from givesnap.config import FOLD_SEED, RunParams
 from givesnap.models import diagnostics as D
 from givesnap.models import fits as M
 from givesnap.models import frame as MF
+from givesnap.models.bagging import fit_bags
 from givesnap.models.least_squares import LinearFit
 from givesnap.plans import giving as G
 from givesnap.plans import prospects as P
@@ -135,6 +136,13 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, training_fy: int
     return checkpointed(out)
 
 
+def out_of_bag_predictions(spark: SparkSession, data_dir: str, training_fy: int = 2019) -> DataFrame:
+    """Every training row predicted by the trees of one forest whose bags left its household out."""
+    train, _ = MF.split(_labelled(spark, data_dir, _p(training_fy)))
+    scored = fit_bags(train).out_of_bag(train, "oob_prediction")
+    return scored.select("id_number", "fold", "label", "oob_prediction")
+
+
 def normal_qq(spark: SparkSession, data_dir: str, training_fy: int = 2019) -> DataFrame:
     return D.normal_qq(out_of_fold_predictions(spark, data_dir, training_fy), "oof_prediction")
 

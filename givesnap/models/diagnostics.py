@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -175,6 +175,45 @@ def collinear_pairs(corrs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
+def choose_features(label_corr: dict[str, float | None], corr: dict[tuple[str, str], float],
+                    limit: float) -> list[tuple[str, float | None, bool, str | None, float | None]]:
+    """Take features by their correlation with the label, leaving out those too close to one already taken.
+
+    Returns (feature, label_corr, kept, dropped_for, corr) per feature; a
+    feature without a correlation with the label is constant and never kept.
+    """
+    kept, rows = [], []
+    for name in sorted(label_corr, key=lambda f: (-abs(label_corr[f] or 0.0), f)):
+        if label_corr[name] is None:
+            rows.append((name, None, False, None, None))
+            continue
+        closest = min(kept, key=lambda k: (-abs(corr[name, k]), k), default=None)
+        if closest is not None and abs(corr[name, closest]) > limit:
+            rows.append((name, label_corr[name], False, closest, corr[name, closest]))
+        else:
+            kept.append(name)
+            rows.append((name, label_corr[name], True, None, None))
+    return rows
+
+
+def feature_selection(rows: DataFrame, features: Sequence[str], label: str = "label", limit: float = 0.8) -> DataFrame:
+    """Features of which no two have an absolute correlation above the limit, the best predictors of the label first.
+
+    Two passes over the rows, for the constant columns and for the
+    correlations; the choice needs only the p x p matrix.
+    """
+    cols = [*features, label]
+    vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(rows.select(*[F.col(c).cast("double") for c in cols]))
+    ends = vec.select(Summarizer.metrics("min", "max").summary(F.col("_v")).alias("s")).select("s.min", "s.max").first()
+    m = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    varies = [lo != hi for lo, hi in zip(ends["min"], ends["max"])]
+    label_corr = {f: round(float(m[i, -1]), 4) if varies[i] and varies[-1] else None for i, f in enumerate(features)}
+    corr = {(a, b): round(float(m[i, j]), 2) for i, a in enumerate(features) for j, b in enumerate(features) if varies[i] and varies[j]}
+    return rows.sparkSession.createDataFrame(
+        choose_features(label_corr, corr, limit), "feature string, label_corr double, kept boolean, dropped_for string, corr double"
+    )
+
+
 def rank_by(df: DataFrame, value: str, name: str, tie: str) -> DataFrame:
     """Rank 1 for the largest value, ties by a name column (a short table)."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(F.col(value).desc(), F.col(tie))).cast("int"))
