@@ -25,6 +25,8 @@ SAMPLE = 20_000
 #: How many standard errors a partial distance may be above the bound before its candidate is dropped.
 CONFIDENCE = 2.1
 COLUMNS = 8
+#: Copies of queries that one task sends to the lists, about.
+QUERY_COPIES = 100_000
 
 
 def fit_centres(sample: np.ndarray, lists: int, steps: int = 10) -> np.ndarray:
@@ -73,7 +75,7 @@ def scan(query: np.ndarray, blocks: list[np.ndarray], k: int) -> np.ndarray:
 
 def search_list(asked: pd.DataFrame, held: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k nearest of a list's rows for each query that probes it."""
-    out = []
+    ids_found, far_found, asked_found = [], [], []
     if len(asked) and len(held):
         vecs, ids = np.stack(held["vec"].to_numpy()), held["vec_id"].to_numpy()
         turn = rotation(vecs.shape[1])
@@ -84,8 +86,11 @@ def search_list(asked: pd.DataFrame, held: pd.DataFrame, k: int) -> pd.DataFrame
             at = at[ids[at] != query]
             far = np.sqrt(((vecs[at] - vec) ** 2).sum(axis=1))
             best = np.lexsort((ids[at], far))[:k]
-            out.append(pd.DataFrame({"query_id": query, "vec_id": ids[at[best]], "score": far[best]}))
-    found = pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            ids_found.append(ids[at[best]])
+            far_found.append(far[best])
+            asked_found.append(np.full(len(best), query))
+    joined = lambda parts: np.concatenate(parts) if parts else np.zeros(0)
+    found = pd.DataFrame({"query_id": joined(asked_found), "vec_id": joined(ids_found), "score": joined(far_found)})
     return found.assign(part=held["list"].iloc[0] if len(held) else 0)
 
 
@@ -110,16 +115,20 @@ def near_neighbours(embeddings: DataFrame, k: int = 10, probe: float = 0.65, lis
         def to_lists(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 if len(frame):
-                    near = nearest(np.stack(frame[column].to_numpy()), centres, n)
-                    again = np.repeat(np.arange(len(frame)), near.shape[1])
-                    yield frame.iloc[again].assign(list=near.ravel())
+                    yield frame.assign(lists=list(nearest(np.stack(frame[column].to_numpy()), centres, n)))
 
         return to_lists
 
-    held = rows.select("vec_id", "vec").mapInPandas(dealt("vec", 1), "vec_id long, vec array<double>, list int")
+    # Spark repeats a row for each of its lists, one at a time; a batch that held them all would outgrow a task's memory.
+    each = F.explode("lists").alias("list")
+    held = rows.select("vec_id", "vec").mapInPandas(dealt("vec", 1), "vec_id long, vec array<double>, lists array<int>")
+    held = held.select("vec_id", "vec", each)
     probes = max(1, round(probe * len(centres)), min(len(centres), 8))
-    asked = vectors.queries(rows).mapInPandas(dealt("query", probes), "query_id long, query array<double>, list int")
+    asking = vectors.queries(rows).repartition(1 + count * probes // QUERY_COPIES // vectors.QUERY_EVERY, "query_id")
+    asked = asking.mapInPandas(dealt("query", probes), "query_id long, query array<double>, lists array<int>")
+    asked = asked.select("query_id", "query", each)
     slices = held.groupBy("list").count().select("list", F.ceil(F.col("count") / list_rows).cast("int").alias("slices"))
+    slices = F.broadcast(slices)  # a row per list; left alone, Spark may take the queries for the smaller side, before they are repeated
     every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     left = asked.join(slices, "list").select("query_id", "query", F.col("list").alias("of_list"), every.alias("of_slice"))
     right = held.join(slices, "list").withColumn("slice", vectors.part_of("vec_id", F.col("slices")))

@@ -63,3 +63,11 @@ def test_near_neighbours_recall_and_exact_distances(spark, rows):
 def test_searches_over_nothing(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert ann.near_neighbours(empty).count() == exact_search.top_inner_products(empty).count() == 0
+
+
+def test_only_the_table_of_lists_is_broadcast(spark, rows):
+    # Queries go to most lists; their copies outgrow a broadcast long before the queries themselves do.
+    table = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    plan = ann.near_neighbours(table, list_rows=40)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert len(joins) == 2 and all("rightHint=(strategy=broadcast)" in line for line in joins)
