@@ -47,3 +47,13 @@ def test_a_large_node_without_a_split_is_one_leaf(spark, monkeypatch):
     model = fit_forest(rows, ("a",), (), trees=5)
     assert model.stages[-1].branches.count() == 5
     assert abs(model.transform(rows).first()["prediction"] - 0.5) < 0.1
+
+
+def test_growing_a_tree_never_sorts_its_rows(monkeypatch):
+    rng = np.random.default_rng(3)
+    codes, longest = rng.integers(0, forest.BINS, (20_000, 1), dtype=np.uint8), []
+    label, sort = (codes[:, 0] > 40) + rng.normal(scale=0.01, size=len(codes)), np.sort
+    monkeypatch.setattr(np, "sort", lambda a, *more, **named: longest.append(len(a)) or sort(a, *more, **named))
+    tree = forest.grow(codes, label, np.ones(len(codes)), rng)
+    assert np.frombuffer(tree["cut"], np.uint8)[0] == 40  # the best first split
+    assert max(longest, default=0) < len(codes)
