@@ -64,3 +64,10 @@ def test_a_later_gift_changes_targets_only(spark, sf0001, saved):
     assert rest(after) == rest(saved)
     ngc = lambda df: df.filter(F.col("household_id") == who).select(F.coalesce("ngc_target_fy1", F.lit(0))).first()[0]
     assert ngc(after) == ngc(saved) + 5000
+
+
+def test_persons_are_numbered_while_their_rows_are_short(spark, sf0001, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(X, "global_row_number", lambda rows, order, name: numbered.append(rows.columns) or rows.withColumn(name, F.lit(1)))
+    X.donor_snapshot(S._extracts(Tables(spark, sf0001), read_ledger(spark, sf0001)), RunParams())
+    assert len(numbered) == 1 and "id_number" in numbered[0] and "cash_total" not in numbered[0]
