@@ -153,18 +153,32 @@ FLAG_COLUMNS = (
 )
 
 
+# Starts the names of columns that hold a whole block.
+PACKED = "_block_"
+
+
 def _household_group(households: DataFrame, blocks: list[DataFrame], seen: set[str]) -> DataFrame:
-    """Left-join a group of household blocks onto the household list."""
+    """Left-join a group of household blocks onto the household list, each block packed into one column.
+
+    Every join writes its rows anew. It copies a packed block whole, where
+    single columns, above all the many decimals, are decoded and encoded again.
+    """
     rows = households
     for block in blocks:
-        clash = (set(block.columns) - {"household_id"}) & seen
+        values = [c for c in block.columns if c != "household_id"]
+        clash = set(values) & seen
         if clash:
             raise ValueError(f"feature columns defined twice: {sorted(clash)}")
-        seen |= set(block.columns)
-        rows = rows.join(block, "household_id", "left")
+        seen |= set(values)
+        rows = rows.join(block.select("household_id", F.struct(*values).alias(f"{PACKED}{values[0]}")), "household_id", "left")
     return rows
 
 
+def _unpacked(rows: DataFrame) -> DataFrame:
+    """The rows with the columns of packed blocks in their place."""
+    return rows.select(*[f"{c}.*" if c.startswith(PACKED) else c for c in rows.columns])
+
+
 def person_rows(constituents: DataFrame) -> DataFrame:
     """One row per constituent with the columns that are the same in every year: spine, child counts, biography."""
     return (
@@ -205,11 +219,12 @@ def donor_snapshot(x: Extracts, p: RunParams, materialize=None) -> DataFrame:
         | F.col("first_year").isNotNull()
         | (F.col("prospect_any") == F.lit("Y"))
     )
-    known = persons.join(giving.select("household_id", "first_year"), "household_id", "left")
-    known = known.join(prospects.select("household_id", "prospect_any"), "household_id", "left")
+    known = persons.join(_unpacked(giving).select("household_id", "first_year"), "household_id", "left")
+    known = known.join(_unpacked(prospects).select("household_id", "prospect_any"), "household_id", "left")
     rows = global_row_number(known.filter(keep).drop("first_year", "prospect_any"), [F.col("id_number")], "rn")
     for group in groups:
         rows = rows.join(group, "household_id", "left")
+    rows = _unpacked(rows)
     lags = range(p.lag_years)
     fills = {
         **{c: F.coalesce(F.col(c), F.lit("N")) for c in FLAG_COLUMNS},

@@ -71,3 +71,14 @@ def test_persons_are_numbered_while_their_rows_are_short(spark, sf0001, monkeypa
     monkeypatch.setattr(X, "global_row_number", lambda rows, order, name: numbered.append(rows.columns) or rows.withColumn(name, F.lit(1)))
     X.donor_snapshot(S._extracts(Tables(spark, sf0001), read_ledger(spark, sf0001)), RunParams())
     assert len(numbered) == 1 and "id_number" in numbered[0] and "cash_total" not in numbered[0]
+
+
+def test_joins_copy_every_feature_block_as_one_column(spark):
+    households = spark.createDataFrame([("a",), ("b",)], "household_id string")
+    gifts = spark.createDataFrame([("a", 1, None)], "household_id string, gifts int, largest int")
+    flags = spark.createDataFrame([("b", "Y")], "household_id string, flag string")
+    group = X._household_group(households, [gifts, flags], set())
+    assert len(group.columns) == 3
+    rows = X._unpacked(group)
+    assert rows.columns == ["household_id", "gifts", "largest", "flag"]
+    assert sorted(map(tuple, rows.collect())) == [("a", 1, None, None), ("b", None, None, "Y")]
